@@ -34,7 +34,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelog.schema import DEFAULT_TTL_SECONDS, PLAY_KEY
-from tunelog.session import checkpoint_root
+from tunelog.session import checkpoint_root, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Islands of up to this many rows are decided in one grouped pandas call.
 DEFAULT_MAX_ISLAND_ROWS = 200_000
