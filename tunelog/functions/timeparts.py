@@ -46,8 +46,8 @@ def epoch_ms_to_local(ms: Column, zone: str = "UTC") -> Column:
 
 
 def time_text(local: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of a TIMESTAMP_NTZ value."""
-    return F.format_string(
+    """``yyyy-MM-dd HH:mm:ss`` text of a TIMESTAMP_NTZ value, NULL for NULL."""
+    return F.when(local.isNotNull(), F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d",
         F.year(local),
         F.month(local),
@@ -55,7 +55,7 @@ def time_text(local: Column) -> Column:
         F.hour(local),
         F.minute(local),
         F.second(local),
-    )
+    ))
 
 
 def calendar_parts(local: Column) -> dict[str, Column]:
