@@ -107,8 +107,11 @@ def classify_polls(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS
     parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
     v = F.col(_SNAP)
     payload = F.col("payload")
-    active = v.isNotNull() & ~is_empty_answer(payload)
-    track = active & is_object_text(payload) & (get(v, "currently_playing_type", "string") == TRACK_TYPE)
+    false = F.lit(False)
+    active = F.coalesce(v.isNotNull() & ~is_empty_answer(payload), false)
+    track = F.coalesce(
+        active & is_object_text(payload) & (get(v, "currently_playing_type", "string") == TRACK_TYPE), false
+    )
     reason: Column = F.lit(None).cast("string")
     for why, passes in reversed(_required_checks(v, fields)):
         reason = F.when(~F.coalesce(passes, F.lit(False)), F.lit(why)).otherwise(reason)
