@@ -76,13 +76,29 @@ def integer_value(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
-def array_pluck(array: Column, field: str, type_name: str = "string") -> Column:
+def array_of_objects(v: Column, path: str, fields: list[str] | tuple[str, ...]) -> Column:
+    """The array at ``path`` as structs of ``fields``, each field a VARIANT.
+
+    An absent field is SQL NULL and a JSON null field a non-null variant, as
+    with paths. An element that is null or not an object gives a NULL struct.
+    NULL when the value at ``path`` is absent or not an array.
+    """
+    struct_type = ", ".join(f"`{f}`: variant" for f in fields)
+    return get(v, path, f"array<struct<{struct_type}>>")
+
+
+def array_pluck(objects: Column, field: str, type_name: str = "string") -> Column:
     """The ``field`` of every element of an array of objects, in order.
 
     Repeats and nulls are kept, so plucks of two fields of one array stay
-    aligned position by position.
+    aligned position by position. No lambda is evaluated per element.
     """
-    return F.transform(array, lambda x: F.try_variant_get(x, json_path(field), type_name))
+    return objects.getField(field).cast(f"array<{type_name}>")
+
+
+def all_have(objects: Column, field: str) -> Column:
+    """True when every element of an array of objects has ``field``, even if null."""
+    return F.size(F.array_compact(objects.getField(field))) == F.size(objects)
 
 
 def array_first(v: Column, array_path: str, field: str, type_name: str = "string") -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunelog.functions.json_values import (
+    all_have,
+    array_of_objects,
     array_pluck,
     get,
     has,
@@ -45,27 +47,11 @@ def _array_parts(path: str) -> tuple[str, str]:
     return array_path, field
 
 
-def _element_has(elems: list[str]):
-    """A lambda testing that an array element is an object holding ``elems``."""
-
-    def element_ok(x: Column) -> Column:
-        ok = F.lit(True)
-        for e in elems:
-            ok = ok & F.try_variant_get(x, "$." + e, "variant").isNotNull()
-        return ok
-
-    return element_ok
-
-
 def _required_checks(v: Column, fields: tuple[PlayField, ...]) -> list[tuple[str, Column]]:
     """(reason, passes) for every path the play record needs, in field order."""
     checks: list[tuple[str, Column]] = []
     seen_arrays: set[str] = set()
-    array_fields: dict[str, list[str]] = {}
-    for f in fields:
-        if "[*]." in f.snapshot_path:
-            array_path, elem = _array_parts(f.snapshot_path)
-            array_fields.setdefault(array_path, []).append(elem)
+    array_fields = _array_fields(fields)
     for f in fields:
         if f.name == "playing_type":
             continue
@@ -74,24 +60,35 @@ def _required_checks(v: Column, fields: tuple[PlayField, ...]) -> list[tuple[str
             if array_path in seen_arrays:
                 continue
             seen_arrays.add(array_path)
-            arr = get(v, array_path, "array<variant>")
-            checks.append((f"not an array: {array_path}", arr.isNotNull()))
             elems = array_fields[array_path]
-            checks.append(
-                (f"element lacks {'/'.join(elems)}: {array_path}", F.forall(arr, _element_has(elems)))
-            )
+            arr = array_of_objects(v, array_path, elems)
+            checks.append((f"not an array of objects: {array_path}", arr.isNotNull()))
+            complete = F.lit(True)
+            for e in elems:
+                complete = complete & all_have(arr, e)
+            checks.append((f"element lacks {'/'.join(elems)}: {array_path}", complete))
         else:
             checks.append((f"missing: {f.snapshot_path}", has(v, f.snapshot_path)))
     return checks
 
 
-def _flat_value(v: Column, f: PlayField) -> Column:
+def _array_fields(fields: tuple[PlayField, ...]) -> dict[str, list[str]]:
+    """Array path to the element fields read from it, e.g. item.artists -> [name, id]."""
+    out: dict[str, list[str]] = {}
+    for f in fields:
+        if "[*]." in f.snapshot_path:
+            array_path, elem = _array_parts(f.snapshot_path)
+            out.setdefault(array_path, []).append(elem)
+    return out
+
+
+def _flat_value(v: Column, f: PlayField, fields: tuple[PlayField, ...]) -> Column:
     """One play-record field read from a complete snapshot."""
     if f.name == "playing_type":
         return F.lit(TRACK_TYPE)
     if "[*]." in f.snapshot_path:
         array_path, elem = _array_parts(f.snapshot_path)
-        return array_pluck(get(v, array_path, "array<variant>"), elem)
+        return array_pluck(array_of_objects(v, array_path, _array_fields(fields)[array_path]), elem)
     if isinstance(f.dtype, T.LongType):
         return integer_value(get(v, f.snapshot_path))
     return get(v, f.snapshot_path, "string")
@@ -116,7 +113,7 @@ def classify_polls(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS
     for why, passes in reversed(_required_checks(v, fields)):
         reason = F.when(~F.coalesce(passes, F.lit(False)), F.lit(why)).otherwise(reason)
     complete = track & reason.isNull()
-    flat = {f.name: F.when(complete, _flat_value(v, f)) for f in fields}
+    flat = {f.name: F.when(complete, _flat_value(v, f, fields)) for f in fields}
     stage = (
         F.when(~active, F.lit(INACTIVE))
         .when(~track, F.lit(NOT_TRACK))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 
 def stream_path(path: str) -> str:
     """A path a streaming file source accepts for the same files.
@@ -14,3 +16,16 @@ def stream_path(path: str) -> str:
     if "." in tail and not any(ch in tail for ch in "*?[{"):
         return stripped[:-1] + "[" + stripped[-1] + "]"
     return path
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when its files give fewer tasks.
+
+    A large input already yields a task per file split and is returned as is;
+    only a scan of a few row groups is redistributed, so that parsing its rows
+    does not run on a few cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelog.schema import POLL_LOG_SCHEMA
-from tunelog.sources.files import stream_path
+from tunelog.sources.files import spread_small_scan, stream_path
 
 
 def read_poll_log(
@@ -27,4 +27,4 @@ def read_poll_log(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.load(stream_path(path))
-    return spark.read.schema(POLL_LOG_SCHEMA).format(file_format).load(path)
+    return spread_small_scan(spark.read.schema(POLL_LOG_SCHEMA).format(file_format).load(path))
