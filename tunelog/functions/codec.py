@@ -30,6 +30,11 @@ def message_variant(value: Column) -> Column:
     return F.when(is_object_text(text), parse_json_text(text))
 
 
+def parsed_message(value: Column) -> Column:
+    """The message value parsed as one whole JSON text (any kind), or NULL."""
+    return parse_json_text(value.cast("string"))
+
+
 def _field_is_mistyped(field: PlayField, fv: Column) -> Column:
     """True when a present, non-null field has the wrong JSON type."""
     kind = variant_kind(fv)
@@ -61,21 +66,20 @@ def decoded_fields(v: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> li
     return [_field_value(f, get(v, f.name)).alias(f.name) for f in fields]
 
 
-def decode_problem(value: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> Column:
+def decode_problem(value: Column, parsed: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> Column:
     """Why a message value is not a complete, well-typed play record, or NULL.
 
-    The first reason that applies: ``empty``, ``malformed``, ``not_object`` or
+    ``parsed`` is the value already parsed by :func:`parsed_message`. The first
+    reason that applies: ``empty``, ``malformed``, ``not_object`` or
     ``mistyped``. Records that merely lack fields or carry extra ones pass.
     """
-    text = value.cast("string")
-    parsed = parse_json_text(text)
-    v = message_variant(value)
+    is_object = is_object_text(value.cast("string"))
     mistyped = F.lit(False)
     for f in fields:
-        mistyped = mistyped | F.coalesce(_field_is_mistyped(f, get(v, f.name)), F.lit(False))
+        mistyped = mistyped | F.coalesce(_field_is_mistyped(f, get(parsed, f.name)), F.lit(False))
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
         .when(parsed.isNull(), F.lit("malformed"))
-        .when(v.isNull(), F.lit("not_object"))
+        .when(~is_object, F.lit("not_object"))
         .when(mistyped, F.lit("mistyped"))
     )

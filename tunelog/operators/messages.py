@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tunelog.functions.codec import decode_problem, decoded_fields, encode_record, message_variant
+from tunelog.functions.codec import decode_problem, decoded_fields, encode_record, message_variant, parsed_message
 from tunelog.functions.plan_shapes import evaluate_once
 from tunelog.functions.timeparts import calendar_parts, epoch_ms_to_local, time_text
 from tunelog.schema import (
@@ -46,7 +46,10 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
 
     Reasons are ``empty``, ``malformed``, ``not_object`` and ``mistyped``.
     """
-    checked = evaluate_once(messages.select(*POSITION, decode_problem(F.col("value")).alias("reason")))
+    # The value is parsed in a projection of its own: a parse referenced only
+    # from later CASE branches would not be shared and would run per branch.
+    parsed = evaluate_once(messages.select(*POSITION, "value", parsed_message(F.col("value")).alias("_json")))
+    checked = evaluate_once(parsed.select(*POSITION, decode_problem(F.col("value"), F.col("_json")).alias("reason")))
     return checked.where(F.col("reason").isNotNull())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunelog.operators import messages as ops
 from tunelog.operators.reports import topic_partition_ranges as partition_ranges
-from tunelog.plans.tables import PLAY_HISTORY, TOPIC_MESSAGES, table_path
+from tunelog.plans.tables import PLAY_HISTORY, TOPIC_MESSAGES, materialize, table_path
 from tunelog.schema import DEFAULT_ZONE, ENRICHED_COLUMNS, HISTORY_COLUMNS
 from tunelog.sinks import history as table
 from tunelog.sources.topic import FolderTopic, read_topic
@@ -52,7 +52,7 @@ def check_history_widths(spark: SparkSession, data_dir: str, zone: str = DEFAULT
 def assign_history_ids(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Ids for the accepted messages, above the largest id in the history table."""
     checked = ops.check_widths(ops.enriched_messages(topic(spark, data_dir), zone))
-    accepted = checked.where("ok").select("partition", "offset")
+    accepted = materialize(spark, checked.where("ok").select("partition", "offset"), "accepted")
     above = ops.max_id(history(spark, data_dir))
     return ops.assign_ids(accepted, above).select("partition", "offset", "id")
 
@@ -75,9 +75,14 @@ class LoadResult:
     refused: DataFrame
 
 
-def prepare_batch(messages: DataFrame, above: int, zone: str = DEFAULT_ZONE) -> tuple[DataFrame, DataFrame]:
+def prepare_batch(
+    messages: DataFrame, above: int, zone: str = DEFAULT_ZONE, materialize_in: SparkSession | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Accepted rows with ids (id, then the 17 columns) and refused rows with failing columns."""
     checked = ops.check_widths(ops.enriched_messages(messages, zone))
+    if materialize_in is not None:
+        # Decoding runs once; the id layout and both writes read the result.
+        checked = materialize(materialize_in, checked, "checked")
     accepted = ops.assign_ids(checked.where("ok"), above).select(*HISTORY_COLUMNS)
     refused = checked.where(~F.col("ok")).select("partition", "offset", *ENRICHED_COLUMNS, "failing")
     return accepted, refused
@@ -99,7 +104,7 @@ def load_messages(
     """
     table.ensure_history_table(spark, history_path)
     above = table.max_id_before(spark, history_path, batch)
-    accepted, refused = prepare_batch(messages, above, zone)
+    accepted, refused = prepare_batch(messages, above, zone, materialize_in=spark)
     table.write_batch(accepted, history_path, batch)
     table.write_refused(refused, refused_path, batch)
     appended = spark.read.schema(table.FOLDER_SCHEMA).parquet(history_path)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelog.schema import DEFAULT_TOPIC, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from tunelog.sources.files import stream_path
+from tunelog.sources.files import spread_small_scan, stream_path
 
 
 @dataclass(frozen=True)
@@ -62,4 +62,4 @@ def read_topic(
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
         return reader.load(stream_path(source.path))
-    return spark.read.schema(ENVELOPE_SCHEMA).format(source.file_format).load(source.path)
+    return spread_small_scan(spark.read.schema(ENVELOPE_SCHEMA).format(source.file_format).load(source.path))

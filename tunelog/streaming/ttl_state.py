@@ -17,8 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tunelog.schema import DEFAULT_TTL_SECONDS, PLAY_KEY
@@ -31,31 +33,38 @@ DEFAULT_MAX_LATENESS = "4 days"
 _STATE_SCHEMA = "last_kept_us long"
 
 
-def _decide(ttl_us: int, arrival: tuple[str, ...], time_col: str):
-    """The per-key state function of ``applyInPandasWithState``."""
+_TIME = "_ttl_time_us"
+_ARRIVAL = "_ttl_arrival_us"
+
+
+def _decide(ttl_us: int, tie_col: str):
+    """The per-key state function of ``applyInPandasWithState``.
+
+    Times arrive as epoch microseconds, so the decisions do not depend on the
+    session time zone that pandas timestamps are shown in.
+    """
 
     def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(list(arrival), kind="mergesort")
-        times = pd.to_datetime(pdf[time_col], utc=True).astype("int64") // 1000
+        times = pdf[_TIME].to_numpy(dtype=np.int64)
+        order = np.lexsort((pdf[tie_col].to_numpy(), pdf[_ARRIVAL].to_numpy(dtype=np.int64)))
         last = state.get[0] if state.exists else None
         keep = []
-        for t in times.to_numpy():
+        for i in order:
+            t = int(times[i])
             if last is None or t - last >= ttl_us:
-                keep.append(True)
-                last = int(t)
-            else:
-                keep.append(False)
+                keep.append(i)
+                last = t
         state.update((last,))
         state.setTimeoutTimestamp(last // 1000 + ttl_us // 1000)
-        kept = pdf[keep]
-        if not kept.empty:
-            yield kept
+        if keep:
+            yield pdf.iloc[keep]
 
     return decide
 
@@ -64,24 +73,30 @@ def stream_ttl_dedup(
     keyed: DataFrame,
     keys: tuple[str, ...] = PLAY_KEY,
     time_col: str = "polled_at",
-    arrival: tuple[str, ...] = ("landed_at", "poll_id"),
+    arrival: tuple[str, str] = ("landed_at", "poll_id"),
     ttl_seconds: float = DEFAULT_TTL_SECONDS,
     max_lateness: str = DEFAULT_MAX_LATENESS,
 ) -> DataFrame:
     """Kept rows of a streaming DataFrame of keyed plays, in append mode.
 
-    Within a micro-batch, rows of a key are decided in ``arrival`` order; across
-    micro-batches, in the order the batches come.
+    Within a micro-batch, rows of a key are decided in ``arrival`` order (a
+    time column, then a tie-breaker); across micro-batches, in the order the
+    batches come.
     """
     ttl_us = int(round(ttl_seconds * 1_000_000))
+    landed, tie = arrival
+    timed = keyed.withColumn(_TIME, F.unix_micros(F.col(time_col))).withColumn(
+        _ARRIVAL, F.unix_micros(F.col(landed))
+    )
     return (
-        keyed.withWatermark(time_col, max_lateness)
+        timed.withWatermark(time_col, max_lateness)
         .groupBy(*keys)
         .applyInPandasWithState(
-            _decide(ttl_us, arrival, time_col),
-            outputStructType=keyed.schema,
+            _decide(ttl_us, tie),
+            outputStructType=timed.schema,
             stateStructType=_STATE_SCHEMA,
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
+        .drop(_TIME, _ARRIVAL)
     )
