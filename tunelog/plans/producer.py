@@ -18,17 +18,19 @@ from tunelog.plans.tables import POLL_LOG, materialize, table_path
 from tunelog.schema import DEFAULT_TTL_SECONDS, DEFAULT_ZONE, ENRICHED_COLUMNS, FLAT_COLUMNS
 from tunelog.session import fresh_path
 from tunelog.sinks.topic import as_envelope, publish
+from tunelog.sources.files import spread_small_scan
 from tunelog.sources.poll_log import read_poll_log
 from tunelog.sources.topic import FolderTopic
 
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_poll_log(spark, table_path(data_dir, POLL_LOG))
+    """The poll log, spread over all cores when its files give fewer tasks, for parsing."""
+    return spread_small_scan(read_poll_log(spark, table_path(data_dir, POLL_LOG)))
 
 
 def scan_poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll log as stored, read with its declared schema."""
-    return polls(spark, data_dir)
+    return read_poll_log(spark, table_path(data_dir, POLL_LOG))
 
 
 def active_polls(spark: SparkSession, data_dir: str) -> DataFrame:
