@@ -11,8 +11,17 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+# Streaming queries whose final result is that of a batch query's SQL.
+SAME_RESULT = {
+    "stream_enriched_messages": "enriched_messages",
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL text, for every query that has one."""
     if not SQL_DIR.is_dir():
         return {}
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    sql = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    for name, same in SAME_RESULT.items():
+        sql[name] = sql[same]
+    return sql
