@@ -109,19 +109,42 @@ def column_types() -> str:
     return ", ".join(f"{c} VARCHAR({n})" for c, n in WIDTH_LIMITS.items())
 
 
-def append_jdbc(rows: DataFrame, target: JdbcTarget) -> None:
-    """Append rows over JDBC; the table is created with the column widths if absent."""
+def append_jdbc(rows: DataFrame, target: JdbcTarget, arrays_as_json: bool = False, widths: bool = True) -> None:
+    """Append rows over JDBC; an absent table is created with the column widths.
+
+    ``arrays_as_json`` writes the artist arrays as JSON text, for databases
+    without array columns. Plain appends are at-least-once: a write repeated
+    after a failure stores its rows again.
+    """
     target.validate()
+    out = rows.select(*HISTORY_COLUMNS)
+    if arrays_as_json:
+        out = out.withColumns({c: F.to_json(c) for c in ("artists_name", "artists_id")})
     writer = (
-        rows.select(*HISTORY_COLUMNS)
-        .write.format("jdbc")
+        out.write.format("jdbc")
         .option("url", target.url)
         .option("dbtable", target.table)
         .option("user", target.user)
         .option("password", target.password)
-        .option("createTableColumnTypes", column_types())
         .mode("append")
     )
+    if widths:
+        writer = writer.option("createTableColumnTypes", column_types())
     if target.driver:
         writer = writer.option("driver", target.driver)
     writer.save()
+
+
+def read_jdbc(spark: SparkSession, target: JdbcTarget) -> DataFrame:
+    """Rows of a JDBC history table."""
+    target.validate()
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", target.url)
+        .option("dbtable", target.table)
+        .option("user", target.user)
+        .option("password", target.password)
+    )
+    if target.driver:
+        reader = reader.option("driver", target.driver)
+    return reader.load()
