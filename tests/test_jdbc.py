@@ -34,5 +34,5 @@ def test_append_to_derby(spark):
     stored = read_jdbc(spark, target)
     assert stored.count() == 2
     assert refused.count() == 1
-    row = next(r for r in stored.collect() if r["SONG_ID"] == "s1")
-    assert row["SONG_NAME"] == "Café" and json.loads(row["ARTISTS_ID"]) == ["a"]
+    row = next(r for r in stored.collect() if r["song_id"] == "s1")
+    assert row["song_name"] == "Café" and json.loads(row["artists_id"]) == ["a"]
