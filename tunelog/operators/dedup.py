@@ -141,7 +141,8 @@ def ttl_dedup(
     # The rows feed both the island counts and the island join; a reliable
     # checkpoint keeps the upstream JSON parse from running twice.
     rows = _with_time(df, time_col, ttl_us).checkpoint()
-    islands = _islands(rows, keys)
+    # Both tiers read the island table, so it is computed once.
+    islands = _islands(rows, keys).checkpoint()
     renamed = islands.select(
         *[F.col(k).alias(f"_isl_{k}") for k in keys], F.col(_B).alias("_isl_b"), _I, _IN, _IB
     )
@@ -169,7 +170,7 @@ def _chain_by_doubling(large: DataFrame, keys: list[str], order_col: str, ttl_us
     """Kept rows of large islands, found by pointer doubling over successors."""
     longest = large.agg(F.max(_IB)).first()[0]
     if longest is None:
-        return large
+        return large.limit(0)
     rows = large.dropDuplicates([order_col])
     rid = order_col
 
