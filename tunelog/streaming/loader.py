@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunelog.plans.loader import prepare_batch
@@ -29,7 +30,14 @@ def batch_label(checkpoint: str, batch_id: int) -> str:
 def history_batch_writer(
     spark: SparkSession, history_path: str, refused_path: str, checkpoint: str, zone: str = DEFAULT_ZONE
 ):
-    """The ``foreachBatch`` handler appending one micro-batch of messages."""
+    """The ``foreachBatch`` handler appending one micro-batch of messages.
+
+    The table's largest id is read once, when the query (re)starts, leaving
+    out the batch being written; after that the handler carries it forward
+    from the ids each batch wrote, so a micro-batch costs work in proportion
+    to its own size, not the table's.
+    """
+    high: dict[str, int] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -37,10 +45,14 @@ def history_batch_writer(
         label = batch_label(checkpoint, batch_id)
         batch = batch.persist()
         try:
-            above = table.max_id_before(spark, history_path, label)
-            accepted, refused = prepare_batch(batch, above, zone)
+            if "id" not in high:
+                high["id"] = table.max_id_before(spark, history_path, label)
+            above = high["id"]
+            accepted, refused = prepare_batch(batch, above, zone, materialize_in=spark)
             table.write_batch(accepted, history_path, label)
             table.write_refused(refused, refused_path, label)
+            written = accepted.agg(F.max("id")).first()[0]
+            high["id"] = max(above, int(written)) if written is not None else above
         finally:
             batch.unpersist()
 
