@@ -30,7 +30,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelog.schema import DEFAULT_TTL_SECONDS, PLAY_KEY
