@@ -93,8 +93,11 @@ def poll_fates(poll_log: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS) ->
     Fates: inactive, not_track, incomplete, no_key, repeat (suppressed) and
     emitted.
     """
-    # Classified once: both the fate of every poll and the suppression read it.
-    classified = materialize(poll_log.sparkSession, snapshots.classify_polls(poll_log), "classified")
+    # Classified once, without the payload text: both the fate of every poll
+    # and the suppression read it.
+    classified = materialize(
+        poll_log.sparkSession, snapshots.classify_polls(poll_log).select("stage", *FLAT_COLUMNS), "classified"
+    )
     distinct = classified.select("poll_id", "polled_at", "stage").dropDuplicates(["poll_id"])
     keyed = classified.where(F.col("stage") == snapshots.KEYED).select(*FLAT_COLUMNS)
     kept = ttl_dedup(keyed, ttl_seconds=ttl_seconds).select("poll_id", F.lit(True).alias("_kept"))
