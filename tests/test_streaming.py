@@ -145,3 +145,12 @@ def test_ensure_twice_keeps_rows(spark, scratch):
     table.write_batch(accepted, hist, "b1")
     assert table.ensure_history_table(spark, hist).count() == 3
     assert table.read_history(spark, hist).columns == list(HISTORY_COLUMNS)
+
+
+def test_poll_log_stream_reads_the_same_rows(spark, data_root, scratch):
+    path = str(data_root / "sf0.001" / "poll_log.parquet")
+    stream = read_poll_log(spark, path, streaming=True)
+    run_available(to_files(stream, str(scratch / "out"), str(scratch / "ckpt")))
+    streamed = sorted((tuple(r) for r in spark.read.parquet(str(scratch / "out")).collect()), key=repr)
+    batch = sorted((tuple(r) for r in read_poll_log(spark, path).collect()), key=repr)
+    assert streamed == batch

@@ -102,6 +102,8 @@ def load_messages(
     batch, so running the same batch again replaces it with the same rows and
     ids. Nothing is deduplicated: a repeated message is stored again.
     """
+    if not history_path or not refused_path or history_path.rstrip("/") == refused_path.rstrip("/"):
+        raise ValueError("the history table and the refused rows need two distinct locations")
     table.ensure_history_table(spark, history_path)
     above = table.max_id_before(spark, history_path, batch)
     accepted, refused = prepare_batch(messages, above, zone, materialize_in=spark)

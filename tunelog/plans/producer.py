@@ -127,13 +127,25 @@ def run_producer(
     poll_log: DataFrame,
     topic: FolderTopic,
     ttl_seconds: float = DEFAULT_TTL_SECONDS,
+    rejected_path: str | None = None,
 ) -> DataFrame:
     """Publish one message per kept play to ``topic`` and return what was published.
 
-    Publishing happens only after extraction and suppression; the published
-    rows are kept as a table so the suppression runs once.
+    Polls are classified once. Track polls refused as incomplete are kept with
+    their reason at ``rejected_path`` (a new folder in the checkpoint folder
+    when not given). Publishing happens only after extraction and
+    suppression; the published rows are kept as a table so the suppression
+    runs once.
     """
-    published = materialize(spark, produce_messages(poll_log, ttl_seconds), "published")
+    classified = materialize(
+        spark, snapshots.classify_polls(poll_log).select("stage", "reason", *FLAT_COLUMNS), "classified"
+    )
+    rejected = classified.where(F.col("stage") == snapshots.INCOMPLETE).select("poll_id", "reason")
+    rejected.write.parquet(rejected_path or fresh_path(spark, "rejected-snapshots"))
+    keyed = classified.where(F.col("stage") == snapshots.KEYED).select(*FLAT_COLUMNS)
+    kept = ttl_dedup(keyed, ttl_seconds=ttl_seconds)
+    published = materialize(spark, encode_messages(kept.select(*FLAT_COLUMNS), carry=("poll_id", "polled_at")),
+                            "published")
     publish(as_envelope(published), topic)
     return published
 
