@@ -14,13 +14,22 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new local one if unset."""
+    """The session's shared checkpoint folder.
+
+    In a local session without the setting, a new local folder is made and
+    registered; on a cluster the setting is required, since a folder on one
+    machine is not shared with the executors.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tunelog-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

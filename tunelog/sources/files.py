@@ -25,7 +25,10 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     only a scan of a few row groups is redistributed, so that parsing its rows
     does not run on a few cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer keep the scan as it is.
+        return df
+    return df.repartition(cores) if tasks < cores else df
