@@ -154,3 +154,30 @@ def test_poll_log_stream_reads_the_same_rows(spark, data_root, scratch):
     streamed = sorted((tuple(r) for r in spark.read.parquet(str(scratch / "out")).collect()), key=repr)
     batch = sorted((tuple(r) for r in read_poll_log(spark, path).collect()), key=repr)
     assert streamed == batch
+
+
+def test_running_counts_across_batches_and_restart(spark, data_root, scratch):
+    from tunelog.operators.messages import enriched_messages
+    from tunelog.streaming import aggregates
+
+    path = str(data_root / "sf0.01" / "topic_messages.parquet")
+    messages = read_topic(spark, FolderTopic(path), streaming=False)
+    landing, out, ckpt = str(scratch / "landing"), str(scratch / "out"), str(scratch / "ckpt")
+    parts = [messages.where(F.col("partition") % 3 == i) for i in range(3)]
+
+    def run():
+        stream = read_topic(spark, FolderTopic(landing), streaming=True, max_per_trigger=1)
+        run_available(aggregates.counts_writer(aggregates.daily_song_counts(stream), out, ckpt))
+
+    for part in parts[:2]:
+        part.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    parts[2].coalesce(1).write.mode("append").parquet(landing)
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    keys = ["song_id", "day", "month", "year"]
+    enriched = enriched_messages(messages)
+    for k in keys:
+        enriched = enriched.where(F.col(k).isNotNull())
+    expected = sorted(tuple(r) for r in enriched.groupBy(*keys).agg(F.count(F.lit(1)).alias("plays")).collect())
+    assert got == expected
