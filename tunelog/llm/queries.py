@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelog.llm import exact_dedup, ngram_join, vector_links
+from tunelog.llm import exact_dedup, language_mix, ngram_join, toxicity, vector_links
 from tunelog.plans.tables import table_path
 
 
@@ -25,3 +25,13 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def equal_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents with the same text, and which one stays."""
     return exact_dedup.equal_texts(_read(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.toxicity_scores(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main language of every document, and all languages that it mixes."""
+    return language_mix.document_languages(_read(spark, sf_dir, "documents"))
