@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelog.llm import exact_dedup, language_mix, ngram_join, toxicity, vector_links
+from tunelog.llm import exact_dedup, language_mix, ngram_join, secrets, toxicity, vector_links
 from tunelog.plans.tables import table_path
 
 
@@ -35,3 +35,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main language of every document, and all languages that it mixes."""
     return language_mix.document_languages(_read(spark, sf_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets of every document with their places in the text."""
+    return secrets.secret_spans(_read(spark, sf_dir, "documents"))
