@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelog.llm import exact_dedup, language_mix, ngram_join, secrets, toxicity, vector_links
+from tunelog.llm import exact_dedup, language_mix, main_text, ngram_join, piece_codec, secrets, toxicity, vector_links
 from tunelog.plans.tables import table_path
 
 
@@ -40,3 +40,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets of every document with their places in the text."""
     return secrets.secret_spans(_read(spark, sf_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.main_texts(_read(spark, sf_dir, "pages"))
+
+
+def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vocabulary pieces of every document, and the text read back from them."""
+    return piece_codec.encode_texts(_read(spark, sf_dir, "documents"), piece_codec.default_model())
