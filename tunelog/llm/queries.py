@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelog.llm import exact_dedup, language_mix, main_text, ngram_join, piece_codec, secrets, toxicity, vector_links
+from tunelog.llm import (
+    exact_dedup,
+    language_mix,
+    language_model,
+    main_text,
+    ngram_join,
+    piece_codec,
+    secrets,
+    toxicity,
+    vector_links,
+)
 from tunelog.plans.tables import table_path
 
 
@@ -50,3 +60,8 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vocabulary pieces of every document, and the text read back from them."""
     return piece_codec.encode_texts(_read(spark, sf_dir, "documents"), piece_codec.default_model())
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under the corpus language model."""
+    return language_model.text_scores(_read(spark, sf_dir, "documents"))
