@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tunelog.plans.tables import materialize
 
+BROADCAST_ROWS = 1 << 20
+
 
 def block_pairs(members: DataFrame, key: str, member: str, sizes: DataFrame, limit: int) -> DataFrame:
     """Deal the members of each group to tasks that hold about 2 * ``limit`` of them at most.
@@ -36,6 +38,16 @@ def block_pairs(members: DataFrame, key: str, member: str, sizes: DataFrame, lim
     )
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id isn't among the dropped ones.
+
+    The ids are written and counted first: up to ``BROADCAST_ROWS`` go to every task,
+    so that texts stay where they are; more are joined by a shuffle.
+    """
+    ids = materialize(docs.sparkSession, dropped.select("doc_id"), "dropped")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def whole_groups(batches: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Groups of rows from batches sorted by ``key``; a group may span batches."""
     held: list[pd.DataFrame] = []

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelog.llm.groups import Forest, block_pairs, components, whole_groups
+from tunelog.llm.groups import BROADCAST_ROWS, Forest, block_pairs, components, whole_groups
 from tunelog.llm.words import chunks, mixed, shingle_sets
 from tunelog.plans.tables import materialize
 
@@ -28,7 +28,6 @@ ORDERS = 48
 PATH = 3
 EXHAUSTIVE = 8  # sets up to this size are filed under every path they can have
 SUBTREE = 1024
-BROADCAST_ROWS = 1 << 20
 _SALTS = mixed(np.arange(1, ORDERS + 1, dtype=np.uint64))
 
 

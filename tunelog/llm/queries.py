@@ -12,6 +12,7 @@ from tunelog.llm import (
     ngram_join,
     piece_codec,
     secrets,
+    source_mix,
     toxicity,
     vector_links,
 )
@@ -65,3 +66,8 @@ def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document under the corpus language model."""
     return language_model.text_scores(_read(spark, sf_dir, "documents"))
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sampling rates that bring all sources to tempered weights."""
+    return source_mix.mixing_rates(_read(spark, sf_dir, "documents"))

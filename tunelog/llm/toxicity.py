@@ -12,15 +12,19 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelog.llm import trees
+from tunelog.plans.tables import materialize
 
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 12_000  # labelled documents that the model is fitted on
+THRESHOLD = 0.7
 STEM = 4
 LEXICON = 600
 #: Words that address the reader, in English, German, French and Spanish.
@@ -73,6 +77,25 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["stem", "toxic", "n"])
 
 
+@dataclass
+class Scorer:
+    """A fitted model, or a constant score where there was nothing to learn."""
+
+    lexicon: dict[str, float]
+    model: trees.BoostedTrees | None
+    constant: float
+
+    def __call__(self, texts: list[str | None]) -> np.ndarray:
+        if self.model is None or not texts:
+            return np.full(len(texts), self.constant)
+        return self.model.probability(np.array([text_features(x, self.lexicon) for x in texts]))
+
+
+def held_out() -> Column:
+    """Whether a document is kept back from learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Up to ``LEXICON`` stems with their log ratio of use in toxic and other texts."""
     counts = labelled.select("text", "toxic").mapInPandas(_stem_counts, "stem string, toxic int, n long")
@@ -102,37 +125,52 @@ def _features(lexicon: dict[str, float], carry: list[str]):
     return compute
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Score every whole text for toxicity.
+def learn(docs: DataFrame, labels: DataFrame) -> Scorer:
+    """Fit the model on labelled documents outside the held-out third.
 
-    The model learns from labelled documents whose crc32 of the doc_id text leaves
-    another remainder than 1 modulo 3, thinned to about ``SAMPLE_ROWS`` by a hash. Returns
-    ``doc_id``, ``held_out`` (remainder 1), ``score`` from 0 to 1 and ``predicted``
-    (1 from ``threshold`` on). Null texts count as empty. Without labels of both
-    kinds every score is the share of toxic labels. Columns other than doc_id
-    and text are ignored.
+    These are documents whose crc32 of the doc_id text leaves another remainder than
+    1 modulo 3, thinned to about ``SAMPLE_ROWS`` by a hash. Without labels of both
+    kinds every score is the share of toxic labels.
     """
-    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")).where(~held)
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")).where(~held_out())
     share = min(1.0, SAMPLE_ROWS / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").cache()
+    labelled = materialize(docs.sparkSession, docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "labelled")
     lexicon = learn_lexicon(labelled)
     sample = labelled.mapInPandas(_features(lexicon, ["doc_id", "toxic"]), "doc_id long, toxic int, features array<double>").toPandas()
-    labelled.unpersist()
     model = None
     if sample["toxic"].nunique() == 2:
         sample = sample.sort_values("doc_id")
         model = trees.fit(np.stack(sample["features"].to_numpy()), sample["toxic"].to_numpy())
-    constant = float(sample["toxic"].mean()) if len(sample) else 0.0
+    return Scorer(lexicon, model, float(sample["toxic"].mean()) if len(sample) else 0.0)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every whole text for toxicity.
+
+    Returns ``doc_id``, ``held_out`` (not learned from), ``score`` from 0 to 1 and
+    ``predicted`` (1 from ``THRESHOLD`` on). Null texts count as empty. Columns other
+    than doc_id and text are ignored.
+    """
+    scorer = learn(docs, labels)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([text_features(x, lexicon) for x in batch["text"]])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.probability(rows) if model and len(rows) else constant})
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scorer(batch["text"].to_pylist()))], ["doc_id", "score"])
 
     return (
         docs.select("doc_id", "text")
-        .mapInPandas(score, "doc_id long, score double")
-        .select("doc_id", held.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+        .mapInArrow(score, "doc_id long, score double")
+        .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
     )
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below ``THRESHOLD``, with all their columns."""
+    scorer = learn(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scorer(batch["text"].to_pylist()) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
