@@ -41,18 +41,20 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("tier", [None, 0], ids=["grouped", "doubling"])
+@pytest.mark.parametrize("rows_per_batch", [10_000, 2])
 @pytest.mark.parametrize("name,polls,expected", CASES, ids=[c[0] for c in CASES])
-def test_hand_worked_cases(spark, name, polls, expected, tier):
-    kw = {} if tier is None else {"max_island_rows": tier}
-    assert run(spark, polls, **kw) == expected
+def test_hand_worked_cases(spark, name, polls, expected, rows_per_batch):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    try:
+        assert run(spark, polls) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_exact_copies_give_one_row(spark):
     rows = [(7, T0, "a", 1, "d"), (7, T0, "a", 1, "d"), (8, T0 + dt.timedelta(seconds=700), "a", 1, "d")]
     df = spark.createDataFrame(rows, SCHEMA)
     assert sorted(r[0] for r in ttl_dedup(df).select("poll_id").collect()) == [7, 8]
-    assert sorted(r[0] for r in ttl_dedup(df, max_island_rows=0).select("poll_id").collect()) == [7, 8]
 
 
 def plain_fold(rows, ttl_us=600_000_000):
@@ -79,8 +81,6 @@ def test_matches_plain_fold_on_tables(spark, data_root, folder):
     expected = plain_fold([tuple(r) for r in rows])
     grouped = [r[0] for r in ttl_dedup(keyed).select("poll_id").collect()]
     assert len(grouped) == len(set(grouped)) and set(grouped) == expected
-    doubled = [r[0] for r in ttl_dedup(keyed, max_island_rows=0).select("poll_id").collect()]
-    assert len(doubled) == len(set(doubled)) and set(doubled) == expected
 
 
 def test_kept_rows_of_a_key_are_a_ttl_apart(spark, data_root):

@@ -42,7 +42,6 @@ def test_matches_plain_fold(spark, sample):
     data = [(i, T0 + dt.timedelta(seconds=secs), song, ts) for i, secs, song, ts in rows + copies]
     df = spark.createDataFrame(data, SCHEMA)
     expected = plain_fold(rows)
-    for tier in ({}, {"max_island_rows": 0}):
-        got = [r[0] for r in ttl_dedup(df, **tier).select("poll_id").collect()]
-        assert len(got) == len(set(got))
-        assert set(got) == expected
+    got = [r[0] for r in ttl_dedup(df).select("poll_id").collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected

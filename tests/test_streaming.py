@@ -181,3 +181,12 @@ def test_running_counts_across_batches_and_restart(spark, data_root, scratch):
         enriched = enriched.where(F.col(k).isNotNull())
     expected = sorted(tuple(r) for r in enriched.groupBy(*keys).agg(F.count(F.lit(1)).alias("plays")).collect())
     assert got == expected
+
+
+def test_new_song_landing_a_month_late_is_published(spark, scratch):
+    landing, out, ckpt = scratch / "landing", scratch / "out", scratch / "ckpt"
+    month = 30 * 86_400
+    polls_at(spark, [month], first_id=0).coalesce(1).write.mode("append").parquet(str(landing))
+    assert run_stream(spark, landing, out, ckpt) == [0]
+    polls_at(spark, [0, 60], song="late", first_id=1, landed_delay=month).coalesce(1).write.mode("append").parquet(str(landing))
+    assert run_stream(spark, landing, out, ckpt) == [0, 1]

@@ -7,7 +7,7 @@ non-null variant whose value is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON white space: space, tab, line feed and carriage return.
@@ -26,20 +26,14 @@ def parse_json_text(text: Column) -> Column:
     """Parse text into a VARIANT, or NULL when it is not one whole JSON text.
 
     White space around the value is allowed. ``try_parse_json`` stops after the
-    first value, so text that goes on after it is refused by comparing the
-    first and last non-space characters: an object must end in ``}``, an array
-    in ``]``, a string in a quote, and a literal or number in a letter or digit.
+    first value and ignores what follows. Only text that is one value parses both
+    as an array's element and as an object's field. An object with a repeated key is
+    valid; its last value counts.
     """
-    trimmed = F.trim(text, F.lit(JSON_SPACE))
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(last.rlike("^[0-9A-Za-z]$"))
-    )
-    return F.when(closes, F.try_parse_json(text))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(element.isNotNull(), F.try_variant_get(field, "$.v", "variant"))
 
 
 def is_object_text(text: Column) -> Column:

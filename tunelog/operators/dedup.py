@@ -6,113 +6,41 @@ the key's last *kept* row; a suppressed row never extends the TTL. So a player
 that shows one snapshot for an hour is emitted once every TTL.
 
 The rule is a sequential fold, which a plain ``dropDuplicates``,
-``session_window`` or ``lag`` test cannot express. To run it at scale without
-collecting a key into one task:
-
-* Time is cut into buckets one TTL long. A bucket holds at most one kept row of
-  a key, and the first row after an empty bucket is always kept. So each key
-  falls apart into *islands* of consecutive non-empty buckets that can be
-  decided independently. Islands are found on per-bucket counts (a partial
-  aggregate), never on the rows themselves.
-* Islands of at most ``max_island_rows`` rows are decided in grouped pandas
-  calls, many islands per call: ``searchsorted`` gives every row's successor
-  (the first row at least one TTL later) and the kept rows, the chain of
-  successors from each island's first row, are marked by vectorized pointer
-  doubling.
-* Larger islands are decided exactly without grouping their rows: successors
-  come from a window over two adjacent buckets, and the chain is followed by
-  pointer doubling, a logarithmic number of joins on the row id.
+``session_window`` or ``lag`` test cannot express. Spark brings the rows of a key
+together and sorts them; each task then passes over its rows once, in Arrow
+batches, and remembers only the current key and its last kept time.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelog.schema import DEFAULT_TTL_SECONDS, PLAY_KEY
-from tunelog.session import checkpoint_root, ship_with_tasks
+from tunelog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Islands of up to this many rows are decided in one grouped pandas call.
-DEFAULT_MAX_ISLAND_ROWS = 200_000
-
 _T = "_ttl_time_us"
-_B = "_ttl_bucket"
-_I = "_ttl_island"
-_N = "_ttl_rows"
-_IN = "_ttl_island_rows"
-_IB = "_ttl_island_buckets"
-_G = "_ttl_group"
-
-
-def _with_time(df: DataFrame, time_col: str, ttl_us: int) -> DataFrame:
-    t = F.unix_micros(F.col(time_col))
-    return df.withColumn(_T, t).withColumn(_B, F.floor(F.col(_T) / F.lit(ttl_us)).cast("bigint"))
-
-
-def _islands(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and bucket: its island (a run of consecutive buckets) and the island's size."""
-    buckets = rows.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias(_N))
-    by_key = Window.partitionBy(*keys).orderBy(_B)
-    islands = buckets.withColumn(_I, F.col(_B) - F.row_number().over(by_key))
-    by_island = Window.partitionBy(*keys, _I)
-    return islands.withColumn(_IN, F.sum(_N).over(by_island)).withColumn(
-        _IB, F.count(F.lit(1)).over(by_island)
-    )
-
-
-def _mark_chains(successor: np.ndarray, heads: np.ndarray, longest: int) -> np.ndarray:
-    """Positions reachable from ``heads`` by following ``successor`` (n = none).
-
-    Pointer doubling: jump tables for 1, 2, 4, ... steps, then every head is
-    spread along its chain from the longest jump down to single steps.
-    """
-    n = len(successor)
-    jump = np.append(successor, n)
-    levels = [jump]
-    for _ in range(max(1, math.ceil(math.log2(longest + 1)))):
-        levels.append(levels[-1][levels[-1]])
-    marked = np.zeros(n + 1, dtype=bool)
-    marked[heads] = True
-    for jump in reversed(levels):
-        marked[jump[np.flatnonzero(marked)]] = True
-    return marked[:n]
 
 
-def _fold_islands(keys: list[str], ttl_us: int, order_col: str):
-    """Grouped pandas function keeping the chain of rows of every island it is given."""
+def _keep_first_per_ttl(keys: list[str], ttl_us: int):
+    """One ordered pass over rows sorted by key and time."""
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pdf
-        island = pdf.groupby(keys + [_I], dropna=False, sort=False).ngroup().to_numpy()
-        times = pdf[_T].to_numpy(dtype=np.int64)
-        order = np.lexsort((pdf[order_col].to_numpy(), times, island))
-        island, times = island[order], times[order]
-        n = len(times)
-        starts = np.r_[0, np.flatnonzero(np.diff(island)) + 1]
-        ends = np.r_[starts[1:], n]
-        sizes = ends - starts
-        island_of = np.repeat(np.arange(len(starts)), sizes)
-        offset = times - times[starts][island_of]
-        successor = np.empty(n, dtype=np.int64)
-        # Islands are laid end to end on one axis, each a span wider than the
-        # TTL apart, so one searchsorted finds successors without crossing over.
-        span = int(offset.max()) + ttl_us + 1
-        per_chunk = max(1, (2**62) // span)
-        for lo in range(0, len(starts), per_chunk):
-            hi = min(len(starts), lo + per_chunk)
-            a, b = starts[lo], ends[hi - 1]
-            axis = (island_of[a:b] - lo).astype(np.int64) * span + offset[a:b]
-            found = np.searchsorted(axis, axis + ttl_us, side="left") + a
-            successor[a:b] = np.where(found < ends[island_of[a:b]], found, n)
-        kept = _mark_chains(successor, starts, int(sizes.max()))
-        return pdf.iloc[order[kept]]
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, last = None, 0
+        for batch in batches:
+            kept = []
+            names = zip(*[batch[k].to_pylist() for k in keys], strict=True)
+            for place, (key, time) in enumerate(zip(names, batch[_T].to_pylist(), strict=True)):
+                if key != current or time - last >= ttl_us:
+                    kept.append(place)
+                    current, last = key, time
+            yield batch.take(pa.array(np.array(kept, np.int64)))
 
     return fold
 
@@ -123,99 +51,16 @@ def ttl_dedup(
     time_col: str = "polled_at",
     order_col: str = "poll_id",
     ttl_seconds: float = DEFAULT_TTL_SECONDS,
-    max_island_rows: int = DEFAULT_MAX_ISLAND_ROWS,
-    groups: int | None = None,
 ) -> DataFrame:
     """Rows that pass the TTL rule, one per kept poll; exact copies give one row.
 
     ``keys`` compare null-safely, so a NULL song id is a key value of its own.
-    ``order_col`` breaks ties of ``time_col`` and identifies a row: rows equal
-    in it are copies of one poll.
+    ``order_col`` breaks ties of ``time_col``. The rows of one key pass through one
+    task, in memory that does not grow with their number.
     """
     if ttl_seconds <= 0:
         raise ValueError("ttl_seconds must be positive")
     keys = list(keys)
-    ttl_us = int(round(ttl_seconds * 1_000_000))
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    # The rows feed both the island counts and the island join; a reliable
-    # checkpoint keeps the upstream JSON parse from running twice.
-    rows = _with_time(df, time_col, ttl_us).checkpoint()
-    # Both tiers read the island table, so it is computed once.
-    islands = _islands(rows, keys).checkpoint()
-    renamed = islands.select(
-        *[F.col(k).alias(f"_isl_{k}") for k in keys], F.col(_B).alias("_isl_b"), _I, _IN, _IB
-    )
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & rows[k].eqNullSafe(renamed[f"_isl_{k}"])
-    cond = cond & (rows[_B] == renamed["_isl_b"])
-    tagged = rows.join(renamed, cond, "inner").drop(*[f"_isl_{k}" for k in keys], "_isl_b")
-
-    small = tagged.where(F.col(_IN) <= F.lit(max_island_rows))
-    # Many islands share one pandas call: rows are grouped by a hash of their
-    # island, so a call holds about a partition's worth of rows and never more
-    # than one island of up to max_island_rows beyond that.
-    groups = groups or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hashed = small.withColumn(_G, F.pmod(F.xxhash64(*keys, _I), F.lit(groups)))
-    kept_small = hashed.groupBy(_G).applyInPandas(
-        _fold_islands(keys, ttl_us, order_col), schema=hashed.schema
-    ).drop(_G)
-    large = tagged.where(F.col(_IN) > F.lit(max_island_rows))
-    kept_large = _chain_by_doubling(large, keys, order_col, ttl_us)
-    return kept_small.unionByName(kept_large).drop(_T, _B, _I, _N, _IN, _IB)
-
-
-def _chain_by_doubling(large: DataFrame, keys: list[str], order_col: str, ttl_us: int) -> DataFrame:
-    """Kept rows of large islands, found by pointer doubling over successors."""
-    longest = large.agg(F.max(_IB)).first()[0]
-    if longest is None:
-        return large.limit(0)
-    rows = large.dropDuplicates([order_col])
-    rid = order_col
-
-    # Successor of each row: the first row of the same key at least one TTL
-    # later. It lies in the next bucket, or else is the first row two buckets on.
-    candidates = rows.select(*keys, F.col(_B).alias("_bucket"), F.col(_T).alias("_t"), F.lit(0).alias("_kind"),
-                             F.col(rid).alias("_cand"), F.lit(None).cast(rows.schema[rid].dataType).alias("_src"))
-    probes = rows.select(*keys, (F.col(_B) + 1).alias("_bucket"), (F.col(_T) + F.lit(ttl_us)).alias("_t"),
-                         F.lit(1).alias("_kind"), F.lit(None).cast(rows.schema[rid].dataType).alias("_cand"),
-                         F.col(rid).alias("_src"))
-    later_first = Window.partitionBy(*keys, "_bucket").orderBy(
-        F.col("_t").desc(), F.col("_kind").asc(), F.col("_cand").desc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nearest = (
-        candidates.unionByName(probes)
-        .withColumn("_next", F.last("_cand", ignorenulls=True).over(later_first))
-        .where(F.col("_kind") == 1)
-        .select(*keys, "_bucket", F.col("_src").alias("_id"), "_next")
-    )
-    firsts = rows.groupBy(*keys, _B).agg(F.min(F.struct(_T, rid)).getField(rid).alias("_first"))
-    f = firsts.alias("f")
-    n = nearest.alias("n")
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(f"n.{k}").eqNullSafe(F.col(f"f.{k}"))
-    cond = cond & (F.col("f._ttl_bucket") == F.col("n._bucket") + 1)
-    pointer = (
-        n.join(f, cond, "left")
-        .select(F.col("n._id").alias("_id"), F.coalesce(F.col("n._next"), F.col("f._first")).alias("_to"))
-        .checkpoint()
-    )
-
-    levels = [pointer]
-    for _ in range(max(1, math.ceil(math.log2(longest + 1)))):
-        p = levels[-1]
-        a, b = p.alias("a"), p.alias("b")
-        levels.append(
-            a.join(b, F.col("a._to") == F.col("b._id"), "left")
-            .select(F.col("a._id").alias("_id"), F.col("b._to").alias("_to"))
-            .checkpoint()
-        )
-
-    heads = rows.groupBy(*keys, _I).agg(F.min(F.struct(_T, rid)).getField(rid).alias("_id"))
-    marked = heads.select("_id")
-    for p in reversed(levels):
-        stepped = marked.join(p, "_id").where(F.col("_to").isNotNull()).select(F.col("_to").alias("_id"))
-        marked = marked.unionByName(stepped).distinct().checkpoint()
-    return rows.join(marked.withColumnRenamed("_id", rid), rid, "left_semi")
+    timed = df.withColumn(_T, F.unix_micros(F.col(time_col)))
+    ordered = timed.repartition(*keys).sortWithinPartitions(*keys, _T, order_col)
+    return ordered.mapInArrow(_keep_first_per_ttl(keys, int(round(ttl_seconds * 1_000_000))), timed.schema).drop(_T)

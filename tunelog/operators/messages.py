@@ -114,7 +114,8 @@ def assign_ids(rows: DataFrame, above: int, position: tuple[str, str] = POSITION
 
     Ids are laid out per topic partition, each partition a run of ids as long
     as its offset range, in partition order; gaps are allowed. Only the
-    per-partition offset ranges are aggregated, so no row is shuffled, and
+    per-partition offset ranges are aggregated and sent to every task (one row
+    per topic partition), so no message row is shuffled, and
     the same input and starting id give the same ids.
     """
     part, off = position
@@ -131,7 +132,7 @@ def assign_ids(rows: DataFrame, above: int, position: tuple[str, str] = POSITION
     span, parts = int(stats[0] or 0), int(stats[1] or 0)
     if span and above + parts * span >= 2**63 - 1:
         raise OverflowError("offset ranges too wide to lay ids out per partition")
-    return rows.join(ranked.select(part, "_lo", "_rank"), part).select(
+    return rows.join(F.broadcast(ranked.select(part, "_lo", "_rank")), part).select(
         *rows.columns,
         (F.lit(above + 1) + F.col("_rank") * F.lit(span) + (F.col(off) - F.col("_lo"))).alias("id"),
     )

@@ -177,7 +177,7 @@ def latest_play_per_device(history: DataFrame) -> DataFrame:
     return latest.select("device_name", "_r.id", "_r.song_id", "_r.song_name", "_r.timestamp")
 
 
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def history_calendar_mismatches(history: DataFrame) -> DataFrame:

@@ -111,5 +111,4 @@ def load_messages(
     table.write_refused(refused, refused_path, batch)
     appended = spark.read.schema(table.FOLDER_SCHEMA).parquet(history_path)
     appended = appended.where(F.col(table.BATCH_COLUMN) == batch).select(*HISTORY_COLUMNS)
-    refused_rows = spark.read.parquet(refused_path).where(F.col(table.BATCH_COLUMN) == batch)
-    return LoadResult(appended, refused_rows.drop(table.BATCH_COLUMN))
+    return LoadResult(appended, table.read_refused(spark, refused_path, refused.schema, batch))

@@ -15,7 +15,7 @@ from tunelog.operators import snapshots
 from tunelog.operators.dedup import ttl_dedup
 from tunelog.operators.messages import decode_messages, encode_messages, enrich
 from tunelog.plans.tables import POLL_LOG, materialize, table_path
-from tunelog.schema import DEFAULT_TTL_SECONDS, DEFAULT_ZONE, ENRICHED_COLUMNS, FLAT_COLUMNS
+from tunelog.schema import DEFAULT_TTL_SECONDS, DEFAULT_ZONE, ENRICHED_COLUMNS, FLAT_COLUMNS, PLAY_FIELDS, PlayField
 from tunelog.session import fresh_path
 from tunelog.sinks.topic import as_envelope, publish
 from tunelog.sources.files import spread_small_scan
@@ -116,9 +116,12 @@ def poll_fates_daily(spark: SparkSession, data_dir: str, ttl_seconds: float = DE
     return fates.groupBy("poll_date", "fate").agg(F.count(F.lit(1)).alias("polls"))
 
 
-def produce_messages(poll_log: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS) -> DataFrame:
+def produce_messages(
+    poll_log: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS, fields: tuple[PlayField, ...] = PLAY_FIELDS
+) -> DataFrame:
     """Kept plays with their message value: poll id, the eleven fields, value."""
-    kept = ttl_dedup(snapshots.keyed_plays(poll_log), ttl_seconds=ttl_seconds)
+    classified = snapshots.classify_polls(poll_log, fields)
+    kept = ttl_dedup(classified.where(F.col("stage") == snapshots.KEYED).select(*FLAT_COLUMNS), ttl_seconds=ttl_seconds)
     return encode_messages(kept.select(*FLAT_COLUMNS), carry=("poll_id", "polled_at"))
 
 
@@ -128,6 +131,7 @@ def run_producer(
     topic: FolderTopic,
     ttl_seconds: float = DEFAULT_TTL_SECONDS,
     rejected_path: str | None = None,
+    fields: tuple[PlayField, ...] = PLAY_FIELDS,
 ) -> DataFrame:
     """Publish one message per kept play to ``topic`` and return what was published.
 
@@ -138,7 +142,7 @@ def run_producer(
     runs once.
     """
     classified = materialize(
-        spark, snapshots.classify_polls(poll_log).select("stage", "reason", *FLAT_COLUMNS), "classified"
+        spark, snapshots.classify_polls(poll_log, fields).select("stage", "reason", *FLAT_COLUMNS), "classified"
     )
     rejected = classified.where(F.col("stage") == snapshots.INCOMPLETE).select("poll_id", "reason")
     rejected.write.parquet(rejected_path or fresh_path(spark, "rejected-snapshots"))

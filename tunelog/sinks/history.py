@@ -25,9 +25,6 @@ FOLDER_SCHEMA = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField(BATCH_
 def _read_folder(spark: SparkSession, path: str) -> DataFrame | None:
     """The table's rows with their batch label, or None when the path is absent."""
     try:
-        if path.rstrip("/").endswith(".parquet"):
-            df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-            return df.withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
         return spark.read.schema(FOLDER_SCHEMA).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -76,6 +73,12 @@ def write_batch(rows: DataFrame, path: str, batch: str) -> None:
     )
 
 
+def read_refused(spark: SparkSession, path: str, columns: T.StructType, batch: str) -> DataFrame:
+    """The rows refused in batch ``batch``; none where every row was accepted."""
+    schema = T.StructType([*columns.fields, T.StructField(BATCH_COLUMN, T.StringType(), True)])
+    return spark.read.schema(schema).parquet(path).where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
+
+
 def write_refused(rows: DataFrame, path: str, batch: str) -> None:
     """Keep refused rows, with their failing columns, apart from the table."""
     (

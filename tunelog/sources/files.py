@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SMALL_SCAN_BYTES = 256 << 20
+
 
 def stream_path(path: str) -> str:
     """A path a streaming file source accepts for the same files.
@@ -21,14 +23,9 @@ def stream_path(path: str) -> str:
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a batch scan over all cores when its files give fewer tasks.
 
-    A large input already yields a task per file split and is returned as is;
-    only a scan of a few row groups is redistributed, so that parsing its rows
-    does not run on a few cores.
+    Only inputs of up to ``SMALL_SCAN_BYTES`` are redistributed, so that parsing
+    a few row groups does not run on a few cores. Larger ones keep Spark's splits.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the RDD layer keep the scan as it is.
-        return df
-    return df.repartition(cores) if tasks < cores else df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if size <= SMALL_SCAN_BYTES and df.rdd.getNumPartitions() < cores else df

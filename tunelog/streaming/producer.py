@@ -8,37 +8,42 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tunelog.operators.messages import encode_messages
 from tunelog.operators.snapshots import KEYED, classify_polls
-from tunelog.schema import DEFAULT_TTL_SECONDS, FLAT_COLUMNS
+from tunelog.schema import DEFAULT_TTL_SECONDS, FLAT_COLUMNS, PLAY_FIELDS, PlayField
 from tunelog.sinks.topic import as_envelope
 from tunelog.sources.topic import BrokerTopic, FolderTopic
 from tunelog.streaming.runs import to_files
-from tunelog.streaming.ttl_state import DEFAULT_MAX_LATENESS, stream_ttl_dedup
+from tunelog.streaming.ttl_state import stream_ttl_dedup
 
 
 def kept_plays_stream(
-    polls: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS, max_lateness: str = DEFAULT_MAX_LATENESS
+    polls: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS, fields: tuple[PlayField, ...] = PLAY_FIELDS
 ) -> DataFrame:
     """Kept plays of a streaming poll log: poll id, poll time, the eleven fields."""
-    keyed = classify_polls(polls).where(F.col("stage") == KEYED).select(*FLAT_COLUMNS, "landed_at")
-    kept = stream_ttl_dedup(keyed, ttl_seconds=ttl_seconds, max_lateness=max_lateness)
+    keyed = classify_polls(polls, fields).where(F.col("stage") == KEYED).select(*FLAT_COLUMNS, "landed_at")
+    kept = stream_ttl_dedup(keyed, ttl_seconds=ttl_seconds)
     return kept.select(*FLAT_COLUMNS)
 
 
 def published_stream(
-    polls: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS, max_lateness: str = DEFAULT_MAX_LATENESS
+    polls: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS, fields: tuple[PlayField, ...] = PLAY_FIELDS
 ) -> DataFrame:
     """Messages of the kept plays with the topic envelope, plus the poll id they came from."""
-    kept = kept_plays_stream(polls, ttl_seconds, max_lateness)
+    kept = kept_plays_stream(polls, ttl_seconds, fields)
     encoded = encode_messages(kept, carry=("poll_id", "polled_at"))
     return as_envelope(encoded).withColumn("poll_id", F.col("offset"))
 
 
 def producer_writer(published: DataFrame, target: BrokerTopic | FolderTopic, checkpoint: str) -> DataStreamWriter:
-    """Writer publishing each message once; the checkpoint holds offsets and key state."""
+    """Writer publishing the messages; the checkpoint holds offsets and key state.
+
+    A folder topic gets each message once. A broker gets it at least once: a
+    micro-batch repeated after a failure is sent again.
+    """
     if isinstance(target, BrokerTopic):
         return (
             published.select("key", "value")
             .writeStream.format("kafka")
+            .options(**target.options)
             .option("kafka.bootstrap.servers", target.bootstrap_servers)
             .option("topic", target.topic)
             .option("checkpointLocation", checkpoint)

@@ -7,10 +7,9 @@ any other repeat. The state is committed with each micro-batch in the
 checkpoint, so a restarted query keeps suppressing repeats of plays kept
 before the stop.
 
-The watermark on ``polled_at`` only bounds the state: once it passes a key's
-last kept time plus the TTL, no row that could still be suppressed can
-arrive, and the key's state times out. It must trail by more than the
-longest landing delay; rows behind it are dropped as late.
+State has no time limit: a play that lands weeks late is decided like any
+other, and no row is dropped. It is kept in RocksDB, on the executors' disks,
+and grows by one timestamp per play.
 """
 
 from __future__ import annotations
@@ -28,26 +27,20 @@ from tunelog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-DEFAULT_MAX_LATENESS = "4 days"
-
-_STATE_SCHEMA = "last_kept_us long"
-
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _TIME = "_ttl_time_us"
 _ARRIVAL = "_ttl_arrival_us"
 
 
 def _decide(ttl_us: int, tie_col: str):
-    """The per-key state function of ``applyInPandasWithState``.
+    """The per-key state function: keeps the rows that pass the TTL rule, in arrival order.
 
     Times arrive as epoch microseconds, so the decisions do not depend on the
     session time zone that pandas timestamps are shown in.
     """
 
     def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         frames = list(batches)
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         if pdf.empty:
@@ -61,9 +54,8 @@ def _decide(ttl_us: int, tie_col: str):
             if last is None or t - last >= ttl_us:
                 keep.append(i)
                 last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + ttl_us // 1000)
         if keep:
+            state.update((last,))
             yield pdf.iloc[keep]
 
     return decide
@@ -75,28 +67,24 @@ def stream_ttl_dedup(
     time_col: str = "polled_at",
     arrival: tuple[str, str] = ("landed_at", "poll_id"),
     ttl_seconds: float = DEFAULT_TTL_SECONDS,
-    max_lateness: str = DEFAULT_MAX_LATENESS,
 ) -> DataFrame:
     """Kept rows of a streaming DataFrame of keyed plays, in append mode.
 
     Within a micro-batch, rows of a key are decided in ``arrival`` order (a
     time column, then a tie-breaker); across micro-batches, in the order the
-    batches come.
+    batches come. Selects the RocksDB state store for the session's streams.
     """
-    ttl_us = int(round(ttl_seconds * 1_000_000))
+    keyed.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     landed, tie = arrival
-    timed = keyed.withColumn(_TIME, F.unix_micros(F.col(time_col))).withColumn(
-        _ARRIVAL, F.unix_micros(F.col(landed))
-    )
+    timed = keyed.withColumn(_TIME, F.unix_micros(F.col(time_col))).withColumn(_ARRIVAL, F.unix_micros(F.col(landed)))
     return (
-        timed.withWatermark(time_col, max_lateness)
-        .groupBy(*keys)
+        timed.groupBy(*keys)
         .applyInPandasWithState(
-            _decide(ttl_us, tie),
+            _decide(int(round(ttl_seconds * 1_000_000)), tie),
             outputStructType=timed.schema,
-            stateStructType=_STATE_SCHEMA,
+            stateStructType="last_kept_us long",
             outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
         .drop(_TIME, _ARRIVAL)
     )
