@@ -1,7 +1,8 @@
 """Near-duplicate vectors, found with spherical-cap filters.
 
 Filters are random directions with a product structure: each is a pair of code
-words, one for either half of a rotated vector. A vector belongs to every filter
+words, one for either half of a rotated vector. Several rotations, each with books
+of its own, even out how many filters a vector gets. A vector belongs to every filter
 whose inner product with it passes a threshold, and these are listed from the
 two short code books without trying all filters. Close vectors share filters far
 more often than others do; those that share one are compared exactly.
@@ -10,6 +11,7 @@ more often than others do; those that share one are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,12 +21,14 @@ from pyspark.sql import functions as F
 from tunelog.llm.groups import block_pairs, components, whole_groups
 from tunelog.plans.tables import materialize
 
-WORDS = 512  # code words per half; their pairs are the filters
-CAP = 3.75  # threshold in standard deviations of a random inner product
+BOOKS = 8  # rotations
+WORDS = 256  # code words per half; their pairs are the filters
+CAP = 3.6  # threshold in standard deviations of a random inner product
 BLOCK = 1024
 
 
-def code_books(size: int, words: int = WORDS, seed: int = 11) -> np.ndarray:
+@cache
+def code_books(size: int, seed: int, words: int = WORDS) -> np.ndarray:
     """Two books of random code words, for either half of a rotated vector, as one array.
 
     Row ``k`` of book ``h`` is a direction in the full space, so that a vector's
@@ -41,27 +45,30 @@ def code_books(size: int, words: int = WORDS, seed: int = 11) -> np.ndarray:
     return books @ rotation
 
 
-def filters_of(vectors: np.ndarray, books: np.ndarray, cap: float = CAP) -> list[np.ndarray]:
+def filters_of(vectors: np.ndarray, cap: float = CAP) -> list[np.ndarray]:
     """Sorted numbers of the filters that each unit vector belongs to.
 
-    A vector that passes no filter gets its best one, so that its exact and
-    nearest copies still meet it.
+    Only code words that can pass together with the best word of the other half
+    are tried. In a rotation where a vector passes no filter it gets its best one.
     """
-    first, second = vectors @ books[0].T, vectors @ books[1].T
-    words, found = books.shape[1], []
-    for a, b in zip(first, second, strict=True):
-        ahead, behind = np.flatnonzero(a >= cap - b.max()), np.flatnonzero(b >= cap - a.max())
-        i, j = np.nonzero(a[ahead, None] + b[behind] >= cap)
-        found.append(np.sort(ahead[i] * words + behind[j]) if len(i) else np.array([a.argmax() * words + b.argmax()]))
-    return found
+    found: list[list[np.ndarray]] = [[] for _ in vectors]
+    for k in range(BOOKS):
+        books = code_books(vectors.shape[1], k)
+        first, second = vectors @ books[0].T, vectors @ books[1].T
+        for own, a, b in zip(found, first, second, strict=True):
+            limit = min(cap, a.max() + b.max())
+            ahead, behind = np.flatnonzero(a >= limit - b.max()), np.flatnonzero(b >= limit - a.max())
+            i, j = np.nonzero(a[ahead, None] + b[behind] >= limit)
+            own.append(np.sort((k * WORDS + ahead[i]) * WORDS + behind[j]))
+    return [np.concatenate(x).astype(np.int32) for x in found]
 
 
 def _assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for size, rows in batch.groupby(batch["embedding"].map(len)):
+        for _, rows in batch.groupby(batch["embedding"].map(len)):
             vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            yield pd.DataFrame({"vec_id": rows["vec_id"], "filters": filters_of(vectors, code_books(size))})
+            yield pd.DataFrame({"vec_id": rows["vec_id"], "filters": filters_of(vectors)})
 
 
 def _compare(threshold: float):
@@ -119,7 +126,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(finite & F.exists("embedding", lambda x: x != 0)).select("vec_id", "embedding")
     distinct = materialize(spark, usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct")
-    filters = materialize(spark, distinct.select("vec_id", "embedding").mapInPandas(_assign, "vec_id long, filters array<long>"), "filters")
+    filters = materialize(spark, distinct.select("vec_id", "embedding").mapInPandas(_assign, "vec_id long, filters array<int>"), "filters")
     members = filters.select("vec_id", F.explode("filters").alias("filter"))
     sizes = members.groupBy("filter").agg(F.count("*").alias("members")).where("members > 1")
     dealt = block_pairs(members, "filter", "vec_id", sizes, BLOCK)
