@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tunelog.plans.tables import materialize
 
 SALTS = 64
+SPLITTER = 64  # characters of a text that sampled splitters hold; comparisons use whole texts
 
 
 def lower_ascii(text: Column) -> Column:
@@ -35,9 +36,10 @@ def equal_texts(docs: DataFrame) -> DataFrame:
         lower_ascii(F.coalesce("text", F.lit(""))).alias("content"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"),
     )
-    run = W.partitionBy("content", "salt").orderBy("doc_id")
+    salted = salted.withColumn("start", F.substring("content", 1, SPLITTER))
+    run = W.partitionBy("start", "content", "salt").orderBy("doc_id")
     runs = (
-        salted.repartitionByRange("content", "salt")
+        salted.repartitionByRange("start", "salt")
         .withColumn("place", F.row_number().over(run))
         .withColumn("last", F.lead("doc_id").over(run).isNull())
         .select("doc_id", "place", "last", F.sha2("content", 256).alias("text_sha256"))
