@@ -92,3 +92,9 @@ def test_time_does_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert text == "2025-02-16 23:59:59"
+
+
+@pytest.mark.parametrize("number", ["5.10", "1.0", "1e3", "7", "-0.50"])
+def test_number_in_a_text_field_keeps_its_text(spark, number):
+    row = decode(spark, [f'{{"song_name": {number}, "url": "{number}"}}'])[0]
+    assert (row["song_name"], row["url"]) == (number, number)

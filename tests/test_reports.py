@@ -66,3 +66,26 @@ def test_calendar_mismatches(spark):
     ])
     got = sorted(r["id"] for r in reports.history_calendar_mismatches(h).collect())
     assert got == [2, 3, 4, 6]
+
+
+def test_sessions_split_after_more_than_the_gap_and_run_past_midnight(spark):
+    times = ["2026-03-02 23:20:00", "2026-03-02 23:50:00", "2026-03-03 00:20:00", "2026-03-03 00:50:01",
+             "2026-03-03 00:50:01", "2026-02-30 10:00:00", None]
+    rows = [{"id": i, "device_name": "Phone", "timestamp": t, "song_id": s}
+            for i, (t, s) in enumerate(zip(times, ["a", "b", "a", None, "c", "d", "e"]))]
+    rows += [{"id": 50, "device_name": "phone", "timestamp": times[0]}, {"id": 51, "timestamp": times[0]}]
+    got = sorted(tuple(r) for r in reports.device_sessions(history(spark, rows)).collect())
+    assert got == [
+        ("Phone", times[0], times[2], 3600, 3, 2),
+        ("Phone", times[3], times[3], 0, 2, 1),
+        ("phone", times[0], times[0], 0, 1, 0),
+    ]
+
+
+def test_repeats_are_rows_equal_in_every_column_but_id(spark):
+    play = {"device_name": "Phone", "artists_id": ["a", None], "song_id": "x"}
+    h = history(spark, [{"id": 4, **play}, {"id": 2, **play}, {"id": 3, **play, "device_name": "Phone "},
+                        {"id": 5, **play, "artists_id": []}, {"id": 6, **play, "artists_id": None}, {"id": 7},
+                        {"id": 8}])
+    got = {r["id"]: r["times_stored"] for r in reports.history_without_repeats(h).collect()}
+    assert got == {2: 2, 3: 1, 5: 1, 6: 1, 7: 2}

@@ -87,7 +87,7 @@ def test_stage_of_hand_built_snapshot(spark, name, payload, stage):
     got = classify(spark, [payload])[0]
     assert got["stage"] == stage
     if stage == "incomplete":
-        assert got["reason"]
+        assert got["missing_path"]
 
 
 def test_flattened_fields(spark):

@@ -8,14 +8,15 @@ import json
 from pyspark.sql import functions as F
 
 from tunelog.operators.dedup import ttl_dedup
-from tunelog.operators.snapshots import keyed_plays
+from tunelog.operators.messages import max_id
+from tunelog.operators.snapshots import keyed_plays, track_polls
 from tunelog.plans.loader import prepare_batch
 from tunelog.schema import HISTORY_COLUMNS, POLL_LOG_SCHEMA
 from tunelog.sinks import history as table
 from tunelog.sources.poll_log import read_poll_log
 from tunelog.sources.topic import FolderTopic, read_topic
 from tunelog.streaming.loader import batch_label, history_batch_writer
-from tunelog.streaming.producer import kept_plays_stream
+from tunelog.streaming.producer import daily_fates, fate_stream, kept_plays_stream, rejected_stream
 from tunelog.streaming.runs import each_batch, run_available, to_files
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
@@ -122,7 +123,7 @@ def test_loader_stream_replay_adds_nothing(spark, scratch):
     assert stored.count() == 16
     # The last micro-batch, written again after a failure, replaces itself.
     again = read_topic(spark, FolderTopic(landing), streaming=False).where(F.col("offset") >= 10)
-    above = table.max_id_before(spark, hist, batch_label(ckpt, 1))
+    above = max_id(table.rows_outside(spark, hist, batch_label(ckpt, 1)))
     accepted, _ = prepare_batch(again, above)
     before = sorted(tuple(r) for r in stored.collect())
     table.write_batch(accepted, hist, batch_label(ckpt, 1))
@@ -190,3 +191,22 @@ def test_new_song_landing_a_month_late_is_published(spark, scratch):
     assert run_stream(spark, landing, out, ckpt) == [0]
     polls_at(spark, [0, 60], song="late", first_id=1, landed_delay=month).coalesce(1).write.mode("append").parquet(str(landing))
     assert run_stream(spark, landing, out, ckpt) == [0, 1]
+
+
+def test_fates_and_quarantine_of_a_stream_in_two_parts(spark, scratch):
+    landing, fates, refused = (str(scratch / n) for n in ("polls", "fates", "refused"))
+    # A made-up snapshot without a song name.
+    lacking = snapshot("s", 1).replace('"name": "n", ', "")
+    odd = [(90 + i, 1, T0, T0, text) for i, text in enumerate([None, '{"currently_playing_type": "ad"}', lacking])]
+    first = polls_at(spark, [0, 60, 600]).unionByName(spark.createDataFrame(odd, POLL_LOG_SCHEMA))
+    # The second part repeats the first three polls, a month late, and adds one of the same play.
+    second = polls_at(spark, [0, 60, 600, 660], landed_delay=30 * 86400)
+    for part in (first, second):
+        part.write.mode("append").parquet(landing)
+        stream = read_poll_log(spark, landing, streaming=True)
+        run_available(to_files(fate_stream(stream), fates, str(scratch / "fates-ckpt")))
+        run_available(to_files(rejected_stream(stream), refused, str(scratch / "refused-ckpt")))
+    got = {r["fate"]: r["polls"] for r in daily_fates(spark.read.parquet(fates)).collect()}
+    assert got == {"inactive": 1, "not_track": 1, "incomplete": 1, "emitted": 2, "repeat": 2}
+    assert [tuple(r) for r in spark.read.parquet(refused).collect()] == [(92, "item.name", lacking)]
+    assert track_polls(spark.read.parquet(landing)).count() == 8

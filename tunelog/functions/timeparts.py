@@ -68,3 +68,25 @@ def calendar_parts(local: Column) -> dict[str, Column]:
         "hour": F.hour(local),
         "minute": F.minute(local),
     }
+
+
+# Time text of the history table; the last two digits are seconds below 60.
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+
+
+def text_to_local(text: Column) -> Column:
+    """The TIMESTAMP_NTZ value of ``yyyy-MM-dd HH:mm:ss`` text, NULL unless it names a real time."""
+    places = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+    parts = [F.substring(text, start, length).cast("int") for start, length in places]
+    return F.when(text.rlike(TIME_TEXT_PATTERN), F.try_make_timestamp_ntz(*parts))
+
+
+def local_seconds(local: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ value on the same clock."""
+    days = F.unix_date(local.cast("date")).cast("bigint")
+    return days * 86400 + F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local)
+
+
+def utc_date(time: Column) -> Column:
+    """UTC calendar date of a TIMESTAMP value, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))

@@ -38,7 +38,7 @@ def decode_messages(messages: DataFrame, carry: tuple[str, ...] = POSITION) -> D
     object gives eleven NULLs and the row stays.
     """
     v = message_variant(F.col("value"))
-    return evaluate_once(messages.select(*carry, *decoded_fields(v)))
+    return evaluate_once(messages.select(*carry, *decoded_fields(v, F.col("value").cast("string"))))
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
@@ -53,6 +53,39 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+def play_values(messages: DataFrame) -> DataFrame:
+    """Position, song and create time of every message with a play time, and a digest of its play record."""
+    decoded = decode_messages(messages.withColumn("created", F.col("timestamp")), carry=(*POSITION, "created"))
+    return decoded.where(F.col("timestamp").isNotNull()).select(
+        *POSITION, "song_id", "created", F.sha2(encode_record(PLAY_COLUMNS), 256).alias("play")
+    )
+
+
+def replayed_messages(values: DataFrame, window_seconds: int = 600) -> DataFrame:
+    """Messages created less than ``window_seconds`` after the last one with the same play record.
+
+    Takes the rows of :func:`play_values`. A record's messages are compared within
+    slots as long as the window, and the first of a slot with the last of the slot
+    before, so that a record sent very many times is spread over tasks.
+    """
+    window = window_seconds * 1_000_000
+    at = F.struct("created", *POSITION)
+    slotted = values.withColumn("_slot", F.floor(F.unix_micros("created") / window))
+    order = Window.partitionBy("play", "_slot").orderBy("created", *POSITION)
+    last = slotted.groupBy("play", (F.col("_slot") + 1).alias("_slot")).agg(F.max(at).alias("_last"))
+    earlier = F.coalesce("_before", "_last")
+    paired = slotted.withColumn("_before", F.lag(at).over(order)).join(last, ["play", "_slot"], "left")
+    paired = paired.withColumn("_earlier", earlier)
+    return paired.where(F.unix_micros("created") - F.unix_micros("_earlier.created") < window).select(
+        *POSITION,
+        "song_id",
+        "created",
+        F.col("_earlier.partition").alias("earlier_partition"),
+        F.col("_earlier.offset").alias("earlier_offset"),
+        F.col("_earlier.created").alias("earlier_created"),
+    )
+
+
 def enrich(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Replace the epoch-millisecond ``timestamp`` by local time text and calendar parts.
 
@@ -138,6 +171,26 @@ def assign_ids(rows: DataFrame, above: int, position: tuple[str, str] = POSITION
     )
 
 
+# Copies of one row that a single task writes when rows are restored.
+COPIES_PER_TASK = 100_000
+
+
+def rows_lacking(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """What ``stored`` lacks of ``rows``, by content and number of copies.
+
+    Both are compared by the 17 history columns, with nulls equal. Only counts
+    are shuffled, and the copies of a very frequent row are spread over tasks.
+    """
+    counted = rows.select(*ENRICHED_COLUMNS, F.lit(1).alias("_n")).unionByName(
+        stored.select(*ENRICHED_COLUMNS, F.lit(-1).alias("_n"))
+    )
+    lacking = counted.groupBy(*ENRICHED_COLUMNS).agg(F.sum("_n").alias("_n")).where(F.col("_n") > 0)
+    parts = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / COPIES_PER_TASK))
+    spread = lacking.withColumn("_part", F.explode(parts)).repartition("_part", *ENRICHED_COLUMNS)
+    copies = F.least(F.col("_n") - F.col("_part") * COPIES_PER_TASK, F.lit(COPIES_PER_TASK))
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies))).select(*ENRICHED_COLUMNS)
+
+
 def _by_partition(part: str) -> WindowSpec:
     return Window.orderBy(part)
 

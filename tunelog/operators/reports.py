@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelog.functions.timeparts import calendar_parts
+from tunelog.functions.timeparts import calendar_parts, epoch_ms_to_local, local_seconds, text_to_local, time_text
 from tunelog.schema import ENRICHED_COLUMNS
 
 DAY_KEY = ("song_id", "day", "month", "year")
@@ -177,9 +177,6 @@ def latest_play_per_device(history: DataFrame) -> DataFrame:
     return latest.select("device_name", "_r.id", "_r.song_id", "_r.song_name", "_r.timestamp")
 
 
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
-
-
 def history_calendar_mismatches(history: DataFrame) -> DataFrame:
     """Stored rows whose calendar columns disagree with their time text.
 
@@ -188,15 +185,7 @@ def history_calendar_mismatches(history: DataFrame) -> DataFrame:
     must have no parts.
     """
     ts = F.col("timestamp")
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(ts, start, length).cast("int")
-
-    shaped = ts.rlike(TIME_TEXT_PATTERN)
-    local = F.when(
-        shaped,
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
-    )
+    local = text_to_local(ts)
     expected = calendar_parts(local)
     parts = ("year", "month", "day", "weekday", "hour", "minute")
     differs = F.lit(False)
@@ -209,6 +198,57 @@ def history_calendar_mismatches(history: DataFrame) -> DataFrame:
     return history.where(bad).select("id", "timestamp", *parts)
 
 
+def history_without_repeats(history: DataFrame) -> DataFrame:
+    """Each play once: rows equal in all columns but ``id`` become the one with the smallest id.
+
+    ``times_stored`` tells how many rows it stands for. Nulls are equal, and text
+    and arrays compare exactly.
+    """
+    plays = history.groupBy(*ENRICHED_COLUMNS).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("times_stored"))
+    return plays.select("id", *ENRICHED_COLUMNS, "times_stored")
+
+
+def device_sessions(history: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Listening sessions per device: plays without a pause longer than ``gap_seconds``.
+
+    Rows without a device name or a real time are left out. Plays are first split
+    into runs within each device's day, so that a device with very many plays is
+    spread over tasks; the runs, a few per day, are then joined across midnight.
+    """
+    plays = (
+        history.where(F.col("device_name").isNotNull())
+        .select("device_name", "song_id", local_seconds(text_to_local(F.col("timestamp"))).alias("_time"))
+        .where(F.col("_time").isNotNull())
+        .groupBy("device_name", "song_id", "_time")
+        .agg(F.count(F.lit(1)).alias("_plays"))
+        .withColumn("_day", F.floor(F.col("_time") / 86400))
+    )
+
+    def numbered(df: DataFrame, name: str, start: str, end: str, *within: str) -> DataFrame:
+        """Add a number that grows by one after each pause longer than the gap."""
+        order = Window.partitionBy(*within).orderBy(start)
+        paused = F.coalesce(F.col(start) - F.lag(end).over(order) > gap_seconds, F.lit(False))
+        return df.withColumn("_paused", paused.cast("int")).withColumn(name, F.sum("_paused").over(order))
+
+    run = ["device_name", "_day", "_run"]
+    span = [F.min("_time").alias("_start"), F.max("_time").alias("_end")]
+    in_runs = numbered(plays, "_run", "_time", "_time", "device_name", "_day")
+    runs = numbered(in_runs.groupBy(*run).agg(*span), "_session", "_start", "_end", "device_name")
+    sessions = (
+        in_runs.join(runs.select(*run, "_session"), run)
+        .groupBy("device_name", "_session")
+        .agg(*span, F.sum("_plays").alias("plays"), F.count_distinct("song_id").alias("songs"))
+    )
+    return sessions.select(
+        "device_name",
+        time_text(epoch_ms_to_local(F.col("_start") * 1000)).alias("started"),
+        time_text(epoch_ms_to_local(F.col("_end") * 1000)).alias("ended"),
+        (F.col("_end") - F.col("_start")).alias("length_seconds"),
+        "plays",
+        "songs",
+    )
+
+
 def approx_daily_distinct(history: DataFrame, column: str, alias: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null ``column`` values per date."""
     return (

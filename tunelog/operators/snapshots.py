@@ -23,8 +23,10 @@ from tunelog.functions.json_values import (
     is_empty_answer,
     is_object_text,
     parse_json_text,
+    variant_kind,
 )
 from tunelog.functions.plan_shapes import evaluate_once
+from tunelog.functions.timeparts import utc_date
 from tunelog.schema import FLAT_COLUMNS, PLAY_FIELDS, POLL_LOG_COLUMNS, PlayField
 
 # Stages a poll can stop at, in the order the gates are applied.
@@ -38,7 +40,8 @@ TRACK_TYPE = "track"
 
 _SNAP = "_snapshot"
 _STAGE = "stage"
-_REASON = "reason"
+_PASSES = "_passes"
+_MISSING = "missing_path"
 
 
 def _array_parts(path: str) -> tuple[str, str]:
@@ -48,27 +51,19 @@ def _array_parts(path: str) -> tuple[str, str]:
 
 
 def _required_checks(v: Column, fields: tuple[PlayField, ...]) -> list[tuple[str, Column]]:
-    """(reason, passes) for every path the play record needs, in field order."""
+    """(path, can be reached) for every path the play record needs, in field order."""
     checks: list[tuple[str, Column]] = []
-    seen_arrays: set[str] = set()
     array_fields = _array_fields(fields)
     for f in fields:
         if f.name == "playing_type":
             continue
         if "[*]." in f.snapshot_path:
-            array_path, _ = _array_parts(f.snapshot_path)
-            if array_path in seen_arrays:
-                continue
-            seen_arrays.add(array_path)
-            elems = array_fields[array_path]
-            arr = array_of_objects(v, array_path, elems)
-            checks.append((f"not an array of objects: {array_path}", arr.isNotNull()))
-            complete = F.lit(True)
-            for e in elems:
-                complete = complete & all_have(arr, e)
-            checks.append((f"element lacks {'/'.join(elems)}: {array_path}", complete))
+            array_path, elem = _array_parts(f.snapshot_path)
+            objects = array_of_objects(v, array_path, array_fields[array_path])
+            reached = objects.isNotNull() & all_have(objects, elem)
         else:
-            checks.append((f"missing: {f.snapshot_path}", has(v, f.snapshot_path)))
+            reached = has(v, f.snapshot_path)
+        checks.append((f.snapshot_path, reached))
     return checks
 
 
@@ -94,25 +89,31 @@ def _flat_value(v: Column, f: PlayField, fields: tuple[PlayField, ...]) -> Colum
     return get(v, f.snapshot_path, "string")
 
 
-def classify_polls(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> DataFrame:
-    """Every poll with the stage it reaches, the reason it stops, and its play record.
-
-    Adds ``stage`` (inactive, not_track, incomplete, no_key or keyed),
-    ``reason`` (why an incomplete snapshot was refused) and the eleven
-    flattened fields, which are NULL unless the snapshot is complete.
-    """
-    parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
-    v = F.col(_SNAP)
+def _gates(v: Column) -> tuple[Column, Column]:
+    """Whether a poll's payload is an answer, and whether that answer is a music track."""
     payload = F.col("payload")
     false = F.lit(False)
     active = F.coalesce(v.isNotNull() & ~is_empty_answer(payload), false)
     track = F.coalesce(
         active & is_object_text(payload) & (get(v, "currently_playing_type", "string") == TRACK_TYPE), false
     )
-    reason: Column = F.lit(None).cast("string")
-    for why, passes in reversed(_required_checks(v, fields)):
-        reason = F.when(~F.coalesce(passes, F.lit(False)), F.lit(why)).otherwise(reason)
-    complete = track & reason.isNull()
+    return active, track
+
+
+def classify_polls(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> DataFrame:
+    """Every poll with the stage it reaches, the path it lacks, and its play record.
+
+    Adds ``stage`` (inactive, not_track, incomplete, no_key or keyed),
+    ``missing_path`` (the first required path that an incomplete snapshot lacks)
+    and the eleven flattened fields, which are NULL unless the snapshot is complete.
+    """
+    parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
+    v = F.col(_SNAP)
+    active, track = _gates(v)
+    missing: Column = F.lit(None).cast("string")
+    for path, reached in reversed(_required_checks(v, fields)):
+        missing = F.when(~F.coalesce(reached, F.lit(False)), F.lit(path)).otherwise(missing)
+    complete = track & missing.isNull()
     flat = {f.name: F.when(complete, _flat_value(v, f, fields)) for f in fields}
     stage = (
         F.when(~active, F.lit(INACTIVE))
@@ -124,7 +125,7 @@ def classify_polls(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS
     classified = parsed.select(
         *polls.columns,
         stage.alias(_STAGE),
-        F.when(track & ~complete, reason).alias(_REASON),
+        F.when(track & ~complete, missing).alias(_MISSING),
         *[c.alias(name) for name, c in flat.items()],
     )
     return evaluate_once(classified)
@@ -135,27 +136,57 @@ def _stages_from(stage: str) -> list[str]:
     return order[order.index(stage):]
 
 
+def _through_gate(polls: DataFrame, gate: int) -> DataFrame:
+    """Polls that pass one of the two gates; only what the gate needs is read from the payload."""
+    parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
+    passes = _gates(F.col(_SNAP))[gate]
+    return evaluate_once(parsed.select(*polls.columns, passes.alias(_PASSES))).where(_PASSES).select(*polls.columns)
+
+
 def active_polls(polls: DataFrame) -> DataFrame:
     """Polls whose payload is one JSON value other than null, false, 0, "", {} or []."""
-    c = classify_polls(polls)
-    return c.where(F.col(_STAGE).isin(_stages_from(NOT_TRACK))).select(*polls.columns)
+    return _through_gate(polls, 0)
 
 
 def track_polls(polls: DataFrame) -> DataFrame:
     """Active polls whose snapshot's ``currently_playing_type`` is exactly "track"."""
-    c = classify_polls(polls)
-    return c.where(F.col(_STAGE).isin(_stages_from(INCOMPLETE))).select(*polls.columns)
+    return _through_gate(polls, 1)
+
+
+def listening_minutes_daily(polls: DataFrame) -> DataFrame:
+    """Minutes listened and distinct songs per account and UTC date.
+
+    Players are polled once a minute, so each distinct poll that finds a track
+    playing (``is_playing`` is JSON true) stands for one minute. A paused player
+    adds none. Songs without a text id are not counted.
+    """
+    parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
+    v = F.col(_SNAP)
+    playing, song = get(v, "is_playing"), get(v, "item.id")
+    is_playing = (variant_kind(playing) == "BOOLEAN") & F.try_variant_get(playing, "$", "boolean")
+    minutes = evaluate_once(
+        parsed.select(
+            "account_id",
+            "poll_id",
+            utc_date(F.col("polled_at")).alias("listen_date"),
+            F.when(variant_kind(song) == "STRING", F.try_variant_get(song, "$", "string")).alias("song_id"),
+            F.coalesce(_gates(v)[1] & is_playing, F.lit(False)).alias(_PASSES),
+        )
+    ).where(_PASSES)
+    return minutes.groupBy("account_id", "listen_date").agg(
+        F.count_distinct("poll_id").alias("minutes"), F.count_distinct("song_id").alias("songs")
+    )
 
 
 def complete_snapshots(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Track polls that hold every required field, and the refused ones.
 
     Returns ``(complete, rejected)``: complete rows keep the poll log columns
-    unchanged; rejected rows carry ``poll_id`` and a ``reason``.
+    unchanged; rejected rows carry ``poll_id`` and ``missing_path``.
     """
     c = classify_polls(polls)
     ok = c.where(F.col(_STAGE).isin(_stages_from(NO_KEY))).select(*polls.columns)
-    rejected = c.where(F.col(_STAGE) == INCOMPLETE).select("poll_id", _REASON)
+    rejected = c.where(F.col(_STAGE) == INCOMPLETE).select("poll_id", _MISSING)
     return ok, rejected
 
 
@@ -181,6 +212,7 @@ __all__ = [
     "classify_polls",
     "active_polls",
     "track_polls",
+    "listening_minutes_daily",
     "complete_snapshots",
     "flatten_snapshots",
     "keyed_plays",

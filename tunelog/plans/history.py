@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelog.operators import reports
-from tunelog.plans.tables import PLAY_HISTORY, table_path
+from tunelog.plans.tables import PLAY_HISTORY, materialize, table_path
 from tunelog.sinks.history import read_history
 
 
@@ -63,6 +63,16 @@ def song_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.song_play_totals(history(spark, data_dir))
 
 
+def history_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean copy of the history, written as a table of its own, in which each play stands once."""
+    return materialize(spark, reports.history_without_repeats(history(spark, data_dir)), "clean-history")
+
+
+def device_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Listening sessions per device, with their length and number of songs."""
+    return reports.device_sessions(history(spark, data_dir), gap_seconds)
+
+
 def latest_play_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each device played last."""
     return reports.latest_play_per_device(history(spark, data_dir))

@@ -57,6 +57,12 @@ def assign_history_ids(spark: SparkSession, data_dir: str, zone: str = DEFAULT_Z
     return ops.assign_ids(accepted, above).select("partition", "offset", "id")
 
 
+def replayed_messages(spark: SparkSession, data_dir: str, window_seconds: int = 600) -> DataFrame:
+    """Messages that repeat an earlier one of the same play within ten minutes."""
+    values = materialize(spark, ops.play_values(topic(spark, data_dir)), "play-values")
+    return ops.replayed_messages(values, window_seconds)
+
+
 def topic_partition_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: message count, offset and create-time ranges, null values."""
     return partition_ranges(topic(spark, data_dir))
@@ -88,6 +94,11 @@ def prepare_batch(
     return accepted, refused
 
 
+def _check_locations(history_path: str, refused_path: str) -> None:
+    if not history_path or not refused_path or history_path.rstrip("/") == refused_path.rstrip("/"):
+        raise ValueError("the history table and the refused rows need two distinct locations")
+
+
 def load_messages(
     spark: SparkSession,
     messages: DataFrame,
@@ -102,13 +113,41 @@ def load_messages(
     batch, so running the same batch again replaces it with the same rows and
     ids. Nothing is deduplicated: a repeated message is stored again.
     """
-    if not history_path or not refused_path or history_path.rstrip("/") == refused_path.rstrip("/"):
-        raise ValueError("the history table and the refused rows need two distinct locations")
+    _check_locations(history_path, refused_path)
     table.ensure_history_table(spark, history_path)
-    above = table.max_id_before(spark, history_path, batch)
+    above = ops.max_id(table.rows_outside(spark, history_path, batch))
     accepted, refused = prepare_batch(messages, above, zone, materialize_in=spark)
     table.write_batch(accepted, history_path, batch)
     table.write_refused(refused, refused_path, batch)
-    appended = spark.read.schema(table.FOLDER_SCHEMA).parquet(history_path)
-    appended = appended.where(F.col(table.BATCH_COLUMN) == batch).select(*HISTORY_COLUMNS)
-    return LoadResult(appended, table.read_refused(spark, refused_path, refused.schema, batch))
+    return LoadResult(
+        table.rows_of(spark, history_path, batch), table.read_refused(spark, refused_path, refused.schema, batch)
+    )
+
+
+def recover_lost_loads(
+    spark: SparkSession,
+    messages: DataFrame,
+    history_path: str,
+    refused_path: str,
+    batch: str,
+    zone: str = DEFAULT_ZONE,
+) -> LoadResult:
+    """Append the messages that never reached the history table, as batch ``batch``.
+
+    The whole topic is compared with the table by content and number of copies, so
+    it does not matter which loads failed. Rows too wide for the table are kept
+    apart. A repair run again under its own batch name writes the same rows; under
+    another name it finds nothing to append.
+    """
+    _check_locations(history_path, refused_path)
+    table.ensure_history_table(spark, history_path)
+    checked = materialize(spark, ops.check_widths(ops.enriched_messages(messages, zone)), "checked")
+    stored = table.rows_outside(spark, history_path, batch)
+    lost = materialize(spark, ops.rows_lacking(checked.where("ok"), stored), "lost-rows")
+    ids = F.lit(ops.max_id(stored) + 1) + F.monotonically_increasing_id()
+    table.write_batch(lost.withColumn("id", ids), history_path, batch)
+    refused = checked.where(~F.col("ok")).select("partition", "offset", *ENRICHED_COLUMNS, "failing")
+    table.write_refused(refused, refused_path, batch)
+    return LoadResult(
+        table.rows_of(spark, history_path, batch), table.read_refused(spark, refused_path, refused.schema, batch)
+    )

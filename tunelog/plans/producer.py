@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelog.functions.timeparts import utc_date
 from tunelog.operators import snapshots
 from tunelog.operators.dedup import ttl_dedup
 from tunelog.operators.messages import decode_messages, encode_messages, enrich
@@ -49,10 +50,15 @@ def complete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track polls refused as incomplete, with poll id and reason."""
+    """Track polls refused as incomplete, with poll id and the first required path that they lack."""
     return snapshots.complete_snapshots(polls(spark, data_dir))[1]
 
 
+def listening_minutes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes listened and distinct songs per account and UTC date."""
+    return snapshots.listening_minutes_daily(polls(spark, data_dir))
+
+
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete snapshots as flat play records."""
     return snapshots.flatten_snapshots(polls(spark, data_dir))
@@ -101,13 +107,12 @@ def poll_fates(poll_log: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS) ->
     distinct = classified.select("poll_id", "polled_at", "stage").dropDuplicates(["poll_id"])
     keyed = classified.where(F.col("stage") == snapshots.KEYED).select(*FLAT_COLUMNS)
     kept = ttl_dedup(keyed, ttl_seconds=ttl_seconds).select("poll_id", F.lit(True).alias("_kept"))
-    day = F.date_from_unix_date(F.floor(F.unix_micros("polled_at") / F.lit(86_400_000_000)).cast("int"))
     fate = (
         F.when(F.col("stage") != snapshots.KEYED, F.col("stage"))
         .when(F.col("_kept"), F.lit("emitted"))
         .otherwise(F.lit("repeat"))
     )
-    return distinct.join(kept, "poll_id", "left").select("poll_id", day.alias("poll_date"), fate.alias("fate"))
+    return distinct.join(kept, "poll_id", "left").select("poll_id", utc_date(F.col("polled_at")).alias("poll_date"), fate.alias("fate"))
 
 
 def poll_fates_daily(spark: SparkSession, data_dir: str, ttl_seconds: float = DEFAULT_TTL_SECONDS) -> DataFrame:
@@ -136,15 +141,15 @@ def run_producer(
     """Publish one message per kept play to ``topic`` and return what was published.
 
     Polls are classified once. Track polls refused as incomplete are kept with
-    their reason at ``rejected_path`` (a new folder in the checkpoint folder
+    the path they lack at ``rejected_path`` (a new folder in the checkpoint folder
     when not given). Publishing happens only after extraction and
     suppression; the published rows are kept as a table so the suppression
     runs once.
     """
     classified = materialize(
-        spark, snapshots.classify_polls(poll_log, fields).select("stage", "reason", *FLAT_COLUMNS), "classified"
+        spark, snapshots.classify_polls(poll_log, fields).select("stage", "missing_path", *FLAT_COLUMNS), "classified"
     )
-    rejected = classified.where(F.col("stage") == snapshots.INCOMPLETE).select("poll_id", "reason")
+    rejected = classified.where(F.col("stage") == snapshots.INCOMPLETE).select("poll_id", "missing_path")
     rejected.write.parquet(rejected_path or fresh_path(spark, "rejected-snapshots"))
     keyed = classified.where(F.col("stage") == snapshots.KEYED).select(*FLAT_COLUMNS)
     kept = ttl_dedup(keyed, ttl_seconds=ttl_seconds)

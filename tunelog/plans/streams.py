@@ -16,7 +16,14 @@ from tunelog.session import fresh_path
 from tunelog.sources.poll_log import read_poll_log
 from tunelog.sources.topic import FolderTopic, read_topic
 from tunelog.streaming import aggregates
-from tunelog.streaming.producer import kept_plays_stream, producer_writer, published_stream
+from tunelog.streaming.producer import (
+    daily_fates,
+    fate_stream,
+    kept_plays_stream,
+    producer_writer,
+    published_stream,
+    rejected_stream,
+)
 from tunelog.streaming.runs import run_available, to_files
 
 
@@ -52,6 +59,18 @@ def stream_ttl_dedup_polls(spark: SparkSession, data_dir: str, ttl_seconds: floa
     return _run_to_files(spark, kept, "kept-plays").select(*FLAT_COLUMNS)
 
 
+def stream_rejected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of the streaming producer: refused track snapshots, kept for repair."""
+    return _run_to_files(spark, rejected_stream(poll_stream(spark, data_dir)), "rejected-snapshots")
+
+
+def stream_poll_fates_daily(
+    spark: SparkSession, data_dir: str, ttl_seconds: float = DEFAULT_TTL_SECONDS
+) -> DataFrame:
+    """Live daily account of what happened to every poll, readable while the stream runs."""
+    return daily_fates(_run_to_files(spark, fate_stream(poll_stream(spark, data_dir), ttl_seconds), "poll-fates"))
+
+
 def run_stream_producer(
     spark: SparkSession, polls: DataFrame, topic_path: str, checkpoint: str, ttl_seconds: float = DEFAULT_TTL_SECONDS
 ) -> DataFrame:

@@ -51,14 +51,16 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*HISTORY_COLUMNS)
 
 
-def max_id_before(spark: SparkSession, path: str, batch: str | None = None) -> int:
-    """Largest id in the table outside batch ``batch``, 0 for an empty table."""
-    df = _read_folder(spark, path)
-    if df is None:
-        return 0
-    if batch is not None:
-        df = df.where(F.col(BATCH_COLUMN).isNull() | (F.col(BATCH_COLUMN) != batch))
-    return int(df.agg(F.max("id")).first()[0] or 0)
+def rows_outside(spark: SparkSession, path: str, batch: str) -> DataFrame:
+    """Rows of an existing table that batch ``batch`` did not write."""
+    df = spark.read.schema(FOLDER_SCHEMA).parquet(path)
+    return df.where(F.col(BATCH_COLUMN).isNull() | (F.col(BATCH_COLUMN) != batch)).select(*HISTORY_COLUMNS)
+
+
+def rows_of(spark: SparkSession, path: str, batch: str) -> DataFrame:
+    """Rows that batch ``batch`` wrote to the table."""
+    df = spark.read.schema(FOLDER_SCHEMA).parquet(path)
+    return df.where(F.col(BATCH_COLUMN) == batch).select(*HISTORY_COLUMNS)
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunelog.operators.messages import max_id
 from tunelog.plans.loader import prepare_batch
 from tunelog.schema import DEFAULT_ZONE
 from tunelog.sinks import history as table
@@ -44,7 +45,7 @@ def history_batch_writer(
             return
         label = batch_label(checkpoint, batch_id)
         if "id" not in high:
-            high["id"] = table.max_id_before(spark, history_path, label)
+            high["id"] = max_id(table.rows_outside(spark, history_path, label))
         above = high["id"]
         accepted, refused = prepare_batch(batch, above, zone, materialize_in=spark)
         table.write_batch(accepted, history_path, label)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunelog.functions.timeparts import utc_date
 from tunelog.operators.messages import encode_messages
-from tunelog.operators.snapshots import KEYED, classify_polls
+from tunelog.operators.snapshots import INCOMPLETE, KEYED, classify_polls
 from tunelog.schema import DEFAULT_TTL_SECONDS, FLAT_COLUMNS, PLAY_FIELDS, PlayField
 from tunelog.sinks.topic import as_envelope
 from tunelog.sources.topic import BrokerTopic, FolderTopic
 from tunelog.streaming.runs import to_files
-from tunelog.streaming.ttl_state import stream_ttl_dedup
+from tunelog.streaming.ttl_state import KEPT, stream_ttl_dedup
 
 
 def kept_plays_stream(
@@ -24,6 +25,33 @@ def kept_plays_stream(
     return kept.select(*FLAT_COLUMNS)
 
 
+def rejected_stream(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> DataFrame:
+    """Track snapshots refused as incomplete, with the first required path they lack and their payload."""
+    refused = classify_polls(polls, fields).where(F.col("stage") == INCOMPLETE)
+    return refused.select("poll_id", "missing_path", "payload")
+
+
+def fate_stream(polls: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """What happened to every row of a streaming poll log: poll id, UTC poll date and fate."""
+    classified = classify_polls(polls).select("stage", *FLAT_COLUMNS, "landed_at")
+    decided = stream_ttl_dedup(classified.where(F.col("stage") == KEYED), ttl_seconds=ttl_seconds, every_row=True)
+    poll = ("poll_id", utc_date(F.col("polled_at")).alias("poll_date"))
+    return (
+        classified.where(F.col("stage") != KEYED)
+        .select(*poll, F.col("stage").alias("fate"))
+        .unionByName(decided.select(*poll, F.when(F.col(KEPT), "emitted").otherwise("repeat").alias("fate")))
+    )
+
+
+def daily_fates(fates: DataFrame) -> DataFrame:
+    """Distinct polls per date and fate, from what :func:`fate_stream` has written so far.
+
+    A copy of an emitted poll is suppressed as a repeat; the poll still counts as emitted.
+    """
+    polls = fates.groupBy("poll_id", "poll_date").agg(F.min("fate").alias("fate"))
+    return polls.groupBy("poll_date", "fate").agg(F.count(F.lit(1)).alias("polls"))
+
+
 def published_stream(
     polls: DataFrame, ttl_seconds: float = DEFAULT_TTL_SECONDS, fields: tuple[PlayField, ...] = PLAY_FIELDS
 ) -> DataFrame:

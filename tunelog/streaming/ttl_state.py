@@ -29,11 +29,13 @@ ship_with_tasks(__name__)
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+KEPT = "kept"
+
 _TIME = "_ttl_time_us"
 _ARRIVAL = "_ttl_arrival_us"
 
 
-def _decide(ttl_us: int, tie_col: str):
+def _decide(ttl_us: int, tie_col: str, every_row: bool):
     """The per-key state function: keeps the rows that pass the TTL rule, in arrival order.
 
     Times arrive as epoch microseconds, so the decisions do not depend on the
@@ -56,6 +58,10 @@ def _decide(ttl_us: int, tie_col: str):
                 last = t
         if keep:
             state.update((last,))
+        if every_row:
+            pdf[KEPT] = np.isin(np.arange(len(pdf)), keep)
+            yield pdf
+        elif keep:
             yield pdf.iloc[keep]
 
     return decide
@@ -67,9 +73,12 @@ def stream_ttl_dedup(
     time_col: str = "polled_at",
     arrival: tuple[str, str] = ("landed_at", "poll_id"),
     ttl_seconds: float = DEFAULT_TTL_SECONDS,
+    every_row: bool = False,
 ) -> DataFrame:
     """Kept rows of a streaming DataFrame of keyed plays, in append mode.
 
+    With ``every_row``, suppressed rows stay too and ``kept`` tells them apart.
+
     Within a micro-batch, rows of a key are decided in ``arrival`` order (a
     time column, then a tie-breaker); across micro-batches, in the order the
     batches come. Selects the RocksDB state store for the session's streams.
@@ -77,10 +86,12 @@ def stream_ttl_dedup(
     keyed.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     landed, tie = arrival
     timed = keyed.withColumn(_TIME, F.unix_micros(F.col(time_col))).withColumn(_ARRIVAL, F.unix_micros(F.col(landed)))
+    if every_row:
+        timed = timed.withColumn(KEPT, F.lit(True))
     return (
         timed.groupBy(*keys)
         .applyInPandasWithState(
-            _decide(int(round(ttl_seconds * 1_000_000)), tie),
+            _decide(int(round(ttl_seconds * 1_000_000)), tie, every_row),
             outputStructType=timed.schema,
             stateStructType="last_kept_us long",
             outputMode="append",
