@@ -43,9 +43,10 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "gram": used, "n": counts[used]})
 
 
-def fit_shares(likelihoods: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, float]:
-    """Mixture shares of the columns and the log-likelihood that they reach."""
-    shares = np.full(likelihoods.shape[1], 1 / likelihoods.shape[1], np.float32)
+def fit_shares(likelihoods: np.ndarray, shares: np.ndarray | None = None, rounds: int = 12) -> tuple[np.ndarray, float]:
+    """Mixture shares of the columns, from equal or given ones, and the log-likelihood that they reach."""
+    if shares is None:
+        shares = np.full(likelihoods.shape[1], 1 / likelihoods.shape[1], np.float32)
     for _ in range(rounds):
         total = likelihoods @ shares
         shares = shares * ((1 / total) @ likelihoods) / len(likelihoods)
@@ -53,22 +54,23 @@ def fit_shares(likelihoods: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, f
 
 
 def text_languages(text: str | None, table: np.ndarray, penalty: float = 2.0) -> tuple[np.ndarray, np.ndarray]:
-    """Columns and shares of the languages chosen for a text, largest share first."""
+    """Columns and shares of the languages chosen for a text, largest share first.
+
+    Every language is tried, however small its share, and stays if it gains more than the penalty.
+    """
     if not text or not _LETTER.search(text):
         return np.zeros(0, int), np.zeros(0)
     likelihoods = table[trigrams(text)]
     shares, _ = fit_shares(likelihoods)
     order = np.argsort(-shares, kind="stable")
-    chosen, best, kept = order[:1], -np.inf, np.ones(1)
-    for size in range(1, len(order) + 1):
-        if size > 1 and shares[order[size - 1]] < 0.02:
-            break
-        part = likelihoods[:, order[:size]]
-        fitted, reached = (np.ones(1), float(np.log(part).sum())) if size == 1 else fit_shares(part)
-        value = reached - penalty * size * np.log(len(part) + 1)
-        if value <= best:
-            break
-        chosen, best, kept = order[:size], value, fitted
+    chosen, kept = order[:1], np.ones(1, np.float32)
+    best = float(np.log(likelihoods[:, order[0]]).sum())
+    for other in order[1:]:
+        tried = np.append(chosen, other)
+        start = np.append(kept * np.float32(0.99), np.float32(0.01))
+        fitted, reached = fit_shares(likelihoods[:, tried], start)
+        if reached - best > penalty * np.log(len(likelihoods) + 1):
+            chosen, best, kept = tried, reached, fitted
     rank = np.argsort(-kept, kind="stable")
     return chosen[rank], kept[rank]
 
