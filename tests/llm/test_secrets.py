@@ -26,6 +26,12 @@ def test_random_strings_are_added_and_harmless_ones_are_not(spark):
     assert found == ["entropy:4:24", "", "", ""]
 
 
+def test_only_whole_paths_and_words_are_harmless(spark):
+    random = ["ab/9fQz7LkW2xVb8TnR4mYc", "QzLkWxVbTnRmYcJhGpSd", "qzlkwxvbtnrmycjhgpsd"]
+    harmless = ["usr/lib/python3/site-packages", "src/main/java/TextReader2", "getUserAccountSettings", "MAX_LENGTH_OF_A_LINE", "well-known_file/names", "-" * 40, "a/" * 20_000]
+    assert spans(spark, *random, *harmless) == [f"entropy:0:{len(x)}" for x in random] + [""] * len(harmless)
+
+
 def test_window_entropy_equals_direct_count(spark):
     text = "aaaaaaaaaabbbbbbbbbbabcdefghij0123"
     direct = max(-sum(n / 20 * math.log2(n / 20) for n in Counter(text[i : i + 20]).values()) for i in range(len(text) - 19))

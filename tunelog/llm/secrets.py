@@ -22,14 +22,15 @@ KNOWN = (
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character class of a candidate and the window entropy in bits from which it counts as random.
-CLASSES = ((r"^[0-9A-Fa-f]+$", 2.9), (r"^[A-Za-z0-9]+$", 3.5), (r"^[A-Za-z0-9+/_=-]+$", 3.6))
-#: Harmless strings: no digit, UUIDs, placeholders, runs of the alphabet or of digits, paths and dates.
+#: Long words of one case come close to random letters, so these need more.
+CLASSES = ((r"^[0-9A-Fa-f]+$", 2.9), (r"^([A-Z]?[a-z]+|[A-Z]+)$", 3.65), (r"^[A-Za-z0-9]+$", 3.5), (r"^[A-Za-z0-9+/_=-]+$", 3.6))
+#: Harmless strings: joined words, UUIDs, placeholders, runs of the alphabet or of digits, paths made of words, and dates.
 ALLOWED = (
-    r"^[^0-9]*$",
+    r"^(?!.*[A-Z](?![a-z]{2}))(?=.+[A-Z+/_=-])[^0-9]+$|^[A-Z]+[+/_=-][A-Z+/_=-]*$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i)example|sample|placeholder|changeme|dummy|redacted|x{6}",
     r"(?i)abcdefgh|12345678|98765432",
-    r"^/?([a-z_.-]+/)+|\d{4}-\d{2}-\d{2}|^[0-9_+=/-]+$",
+    r"^(?=.*/)(?!.*([A-Z](?![a-z]{2})|[0-9]{5}|[0-9][A-Za-z]))[A-Za-z0-9/_-]+$|\d{4}-\d{2}-\d{2}|^[0-9_+=/-]+$",
 )
 
 
