@@ -50,7 +50,7 @@ def page_vectors(page: list[Block]) -> np.ndarray:
     for i, block in enumerate(page):
         for name in set(block.path) - {"html", "body"}:
             rows[i, _slot("heading" if name in HEADINGS else name, PATH)] = 1
-        words = block.text[:400].lower().split()
+        words = block.text.lower().split()
         for word in words:
             rows[i, PATH + _slot(word, WORDS)] += 1 / len(words)
         rows[i, -4:] = np.log1p(len(block.text)) / 8, block.linked, i / len(page), 1
