@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelog.llm import (
     exact_dedup,
+    fill_middle,
     language_mix,
     language_model,
     main_text,
     ngram_join,
     piece_codec,
+    repeated_passages,
     secrets,
     source_mix,
     toxicity,
@@ -71,3 +74,23 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sampling rates that bring all sources to tempered weights."""
     return source_mix.mixing_rates(_read(spark, sf_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document rearranged to train filling in, and of the text rebuilt from that."""
+    texts = fill_middle.fill_in_middle(_read(spark, sf_dir, "documents"))
+    return texts.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix").alias("prefix_chars"),
+        F.col("middle").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document belong to repeated passages, and a digest of the others."""
+    kept = repeated_passages.without_repeated_passages(_read(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

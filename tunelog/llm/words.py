@@ -35,6 +35,7 @@ def _byte_codes() -> np.ndarray:
 
 
 _CODES = _byte_codes()
+_EXACT_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -67,11 +68,13 @@ def _byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts in order, and where each text's words start.
 
     The second array has one entry more than there are texts. Null texts have no words.
+    Without ``fold_case``, A-Z differ from a-z.
     """
+    codes = _CODES if fold_case else _EXACT_CODES
     lengths = _byte_lengths(texts)
     bounds = np.concatenate([[0], np.cumsum(lengths)])
     data = np.frombuffer("".join(x or "" for x in texts.to_pylist()).encode(), np.uint8)
@@ -88,11 +91,21 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * powers[: len(data)], out=sums[1:])
+    np.cumsum(codes[data] * powers[: len(data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * inverses[starts])
     return hashes, np.searchsorted(starts, bounds)
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of `width` words, in time that does not grow with the width."""
+    if len(words) < width:
+        return np.zeros(0, np.uint64)
+    powers, inverses = _power_tables(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[: len(words)], out=sums[1:])
+    return mixed((sums[width:] - sums[:-width]) * inverses[: len(words) - width + 1])
+
+
 def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """Per text the sorted distinct hashes of its runs of `width` words.
 
