@@ -141,17 +141,17 @@ def _kept(width: int):
     return kept
 
 
-def repeated_windows(docs: DataFrame, width: int = WIDTH, shortest: int = SHORTEST) -> DataFrame:
+def repeated_windows(texts: DataFrame, width: int = WIDTH, shortest: int = SHORTEST) -> DataFrame:
     """Where the windows of ``width`` words start that occur more than once: ``doc_id`` and ``places``."""
-    spark, texts = docs.sparkSession, docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     places, shorter = None, 0
     for length in lengths(width, shortest):
-        known = texts if places is None else texts.join(places, "doc_id")
+        known = texts
+        if shorter:
+            known = texts.join(materialize(texts.sparkSession, places, "windows"), "doc_id")
         windows = known.mapInArrow(_windows(length, shorter, width), "key long, doc_id long, place int, repeated boolean")
         again = F.col("repeated") | (F.count("*").over(W.partitionBy("key")) > 1)
         found = windows.withColumn("repeated", again).where("repeated")
-        places = materialize(spark, found.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "windows")
-        shorter = length
+        places, shorter = found.groupBy("doc_id").agg(F.collect_list("place").alias("places")), length
     return places
 
 
@@ -164,5 +164,9 @@ def without_repeated_passages(docs: DataFrame, width: int = WIDTH, shortest: int
     space. Null texts have no words, and texts of fewer than ``width`` words stay whole. A
     ``doc_id`` stands for one text; rows without one keep all their words. Other columns are ignored.
     """
-    joined = docs.select("doc_id", "text").join(repeated_windows(docs, width, shortest), "doc_id", "left")
-    return joined.mapInArrow(_kept(width), "doc_id long, n_words long, n_removed long, text string")
+    texts = docs.select("doc_id", "text")
+    # The last windows and this join use the same texts dealt by doc_id, so Spark shuffles them once.
+    named = texts.where("doc_id is not null")
+    found = named.join(repeated_windows(named, width, shortest), "doc_id", "left")
+    others = texts.where("doc_id is null").withColumn("places", F.lit(None).cast("array<int>"))
+    return found.union(others).mapInArrow(_kept(width), "doc_id long, n_words long, n_removed long, text string")
