@@ -53,6 +53,23 @@ def test_field_rules(spark):
     assert decode(spark, ['  {"timestamp": 1739786400999}\n'])[0]["timestamp"] == 1739786400999
 
 
+@pytest.mark.parametrize(
+    ("value", "name"),
+    [
+        ('{"x": {"song_name": 5.1}, "song_name": 5.10}', "5.10"),
+        ('{"song_name": 5.1, "song_name": 5.10}', "5.10"),
+        ('{"song_name": 5.10, "x": {"song_name": 5.1}}', "5.10"),
+        ('{"song_name" :\n-1E+2 }', "-1E+2"),
+        ('{"url": "\\"song_name\\":7", "song_name": 12345678901234567890.50}', "12345678901234567890.50"),
+        ('{"song_name": 05}', None),
+        ('{"song_name": 5.1.2}', None),
+        ('{"song_name": 5', None),
+    ],
+)
+def test_numbers_in_text_fields_keep_their_text(spark, value, name):
+    assert decode(spark, [value])[0]["song_name"] == name
+
+
 def test_quarantine_reasons(spark):
     values = [None, "", "{bad", "[1]", '{"timestamp": "5"}', '{"artists_id": [1]}', '{"song_id": null}', "{}"]
     rows = [(0, i, None if v is None else v.encode("utf-8")) for i, v in enumerate(values)]

@@ -17,7 +17,9 @@ from tunelog.schema import PLAY_FIELDS, PlayField
 
 # schema_of_variant names of an array whose elements are all strings or nulls.
 _STRING_ARRAYS = ("ARRAY<STRING>", "ARRAY<VOID>")
-_NUMBERS = ("BIGINT", "DECIMAL", "DOUBLE")
+
+_SPACE = r"[ \t\r\n]*"
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def encode_record(columns: list[str] | tuple[str, ...]) -> Column:
@@ -25,9 +27,19 @@ def encode_record(columns: list[str] | tuple[str, ...]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary")
 
 
+def quoted_numbers(text: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> Column:
+    """JSON text in which numbers in text fields are strings, so that ``5.10`` isn't read as ``5.1``.
+
+    Fields of the same names in nested objects change with them; the text stays as valid or invalid as it was.
+    """
+    names = "|".join(f.name for f in fields if isinstance(f.dtype, T.StringType))
+    pattern = f'("(?:{names})"{_SPACE}:{_SPACE})({_NUMBER})(?={_SPACE}[,}}])'
+    return F.regexp_replace(text, pattern, '$1"$2"')
+
+
 def message_variant(value: Column) -> Column:
     """The message value parsed as a VARIANT object, or NULL when it is not one."""
-    text = value.cast("string")
+    text = quoted_numbers(value.cast("string"))
     return F.when(is_object_text(text), parse_json_text(text))
 
 
@@ -48,34 +60,23 @@ def _field_is_mistyped(field: PlayField, fv: Column) -> Column:
     return fv.isNotNull() & (kind != "VOID") & wrong
 
 
-def _number_text(field: PlayField, fv: Column, text: Column) -> Column:
-    """A number as written in the message text; a variant turns ``5.10`` into ``5.1``."""
-    pattern = f'"{field.name}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)'
-    written = F.regexp_extract(text, pattern, 1)
-    same = written.try_cast("double") == F.try_variant_get(fv, "$", "double")
-    return F.when(same, written).otherwise(F.try_variant_get(fv, "$", "string"))
-
-
-def _field_value(field: PlayField, fv: Column, text: Column) -> Column:
+def _field_value(field: PlayField, fv: Column) -> Column:
     """The field read from its variant, NULL when absent, null or mistyped."""
     if isinstance(field.dtype, T.ArrayType):
         ok = F.schema_of_variant(fv).isin(*_STRING_ARRAYS)
         return F.when(ok, F.try_variant_get(fv, "$", "array<string>"))
     if isinstance(field.dtype, T.LongType):
         return integer_value(fv)
-    kind, as_text = variant_kind(fv), F.try_variant_get(fv, "$", "string")
-    return F.when(kind.isin(*_NUMBERS), _number_text(field, fv, text)).when(
-        ~kind.isin("OBJECT", "ARRAY"), as_text
-    )
+    return F.when(~variant_kind(fv).isin("OBJECT", "ARRAY"), F.try_variant_get(fv, "$", "string"))
 
 
-def decoded_fields(v: Column, text: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> list[Column]:
-    """The play-record fields of a message, each aliased to its name, from its parsed value and its text.
+def decoded_fields(v: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> list[Column]:
+    """The play-record fields of a message, each aliased to its name, from its :func:`message_variant`.
 
     Field names match exactly, so ``Song_Name`` does not fill ``song_name``;
-    unknown fields are ignored; a number in a text field gives its text.
+    unknown fields are ignored; a number in a text field gives its text as written.
     """
-    return [_field_value(f, get(v, f.name), text).alias(f.name) for f in fields]
+    return [_field_value(f, get(v, f.name)).alias(f.name) for f in fields]
 
 
 def decode_problem(value: Column, parsed: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> Column:

@@ -94,7 +94,3 @@ def all_have(objects: Column, field: str) -> Column:
     """True when every element of an array of objects has ``field``, even if null."""
     return F.size(F.array_compact(objects.getField(field))) == F.size(objects)
 
-
-def array_first(v: Column, array_path: str, field: str, type_name: str = "string") -> Column:
-    """``field`` of the first element of the array at ``array_path``, or NULL."""
-    return get(v, f"{array_path}[0].{field}", type_name)

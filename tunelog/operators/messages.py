@@ -37,8 +37,7 @@ def decode_messages(messages: DataFrame, carry: tuple[str, ...] = POSITION) -> D
     A value that is null, empty, malformed, truncated, or JSON other than an
     object gives eleven NULLs and the row stays.
     """
-    v = message_variant(F.col("value"))
-    return evaluate_once(messages.select(*carry, *decoded_fields(v, F.col("value").cast("string"))))
+    return evaluate_once(messages.select(*carry, *decoded_fields(message_variant(F.col("value")))))
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
