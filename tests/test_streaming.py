@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from tunelog.schema import HISTORY_COLUMNS, POLL_LOG_SCHEMA
 from tunelog.sinks import history as table
 from tunelog.sources.poll_log import read_poll_log
 from tunelog.sources.topic import FolderTopic, read_topic
-from tunelog.streaming.loader import batch_label, history_batch_writer
+from tunelog.session import checkpoint_root
+from tunelog.streaming.loader import batch_label, history_batch_writer, loader_writer
 from tunelog.streaming.producer import daily_fates, fate_stream, kept_plays_stream, rejected_stream
 from tunelog.streaming.runs import each_batch, run_available, to_files
 
@@ -138,6 +140,20 @@ def test_loader_stream_replay_adds_nothing(spark, scratch):
     assert cut == {"ok   "}
 
 
+def test_ten_micro_batches_leave_one_merged_load_and_no_copies(spark, scratch):
+    landing, hist, refused, ckpt = (str(scratch / n) for n in ("landing", "hist", "refused", "ckpt"))
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    for i in range(10):
+        message_rows(spark, range(i * 3, i * 3 + 3)).coalesce(1).write.mode("append").parquet(landing)
+    stream = read_topic(spark, FolderTopic(landing), streaming=True, max_per_trigger=1)
+    run_available(loader_writer(spark, stream, hist, refused, ckpt, merge_every=5))
+    stored = table.read_history(spark, hist)
+    assert stored.count() == stored.select("id").distinct().count() == 24
+    assert len(stored.inputFiles()) == 2
+    assert set(root.iterdir()) == before
+
+
 def test_ensure_twice_keeps_rows(spark, scratch):
     hist = str(scratch / "hist")
     assert table.ensure_history_table(spark, hist).count() == 0

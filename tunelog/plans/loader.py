@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tunelog.operators import messages as ops
 from tunelog.operators.reports import topic_partition_ranges as partition_ranges
-from tunelog.plans.tables import PLAY_HISTORY, TOPIC_MESSAGES, materialize, table_path
+from tunelog.plans.tables import (
+    PLAY_HISTORY,
+    TOPIC_MESSAGES,
+    Keep,
+    intermediate_tables,
+    materialize,
+    table_path,
+)
 from tunelog.schema import DEFAULT_ZONE, ENRICHED_COLUMNS, HISTORY_COLUMNS
 from tunelog.sinks import history as table
 from tunelog.sources.topic import FolderTopic, read_topic
@@ -82,13 +89,16 @@ class LoadResult:
 
 
 def prepare_batch(
-    messages: DataFrame, above: int, zone: str = DEFAULT_ZONE, materialize_in: SparkSession | None = None
+    messages: DataFrame, above: int, zone: str = DEFAULT_ZONE, keep: Keep | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows with ids (id, then the 17 columns) and refused rows with failing columns."""
+    """Accepted rows with ids (id, then the 17 columns) and refused rows with failing columns.
+
+    ``keep`` writes the checked rows to an intermediate table, so that they are decoded once.
+    """
     checked = ops.check_widths(ops.enriched_messages(messages, zone))
-    if materialize_in is not None:
-        # Decoding runs once; the id layout and both writes read the result.
-        checked = materialize(materialize_in, checked, "checked")
+    if keep is not None:
+        # The id layout and both writes read the result.
+        checked = keep(checked, "checked")
     accepted = ops.assign_ids(checked.where("ok"), above).select(*HISTORY_COLUMNS)
     refused = checked.where(~F.col("ok")).select("partition", "offset", *ENRICHED_COLUMNS, "failing")
     return accepted, refused
@@ -116,9 +126,10 @@ def load_messages(
     _check_locations(history_path, refused_path)
     table.ensure_history_table(spark, history_path)
     above = ops.max_id(table.rows_outside(spark, history_path, batch))
-    accepted, refused = prepare_batch(messages, above, zone, materialize_in=spark)
-    table.write_batch(accepted, history_path, batch)
-    table.write_refused(refused, refused_path, batch)
+    with intermediate_tables(spark) as keep:
+        accepted, refused = prepare_batch(messages, above, zone, keep)
+        table.write_batch(accepted, history_path, batch)
+        table.write_refused(refused, refused_path, batch)
     return LoadResult(
         table.rows_of(spark, history_path, batch), table.read_refused(spark, refused_path, refused.schema, batch)
     )
@@ -141,13 +152,14 @@ def recover_lost_loads(
     """
     _check_locations(history_path, refused_path)
     table.ensure_history_table(spark, history_path)
-    checked = materialize(spark, ops.check_widths(ops.enriched_messages(messages, zone)), "checked")
     stored = table.rows_outside(spark, history_path, batch)
-    lost = materialize(spark, ops.rows_lacking(checked.where("ok"), stored), "lost-rows")
-    ids = F.lit(ops.max_id(stored) + 1) + F.monotonically_increasing_id()
-    table.write_batch(lost.withColumn("id", ids), history_path, batch)
-    refused = checked.where(~F.col("ok")).select("partition", "offset", *ENRICHED_COLUMNS, "failing")
-    table.write_refused(refused, refused_path, batch)
+    with intermediate_tables(spark) as keep:
+        checked = keep(ops.check_widths(ops.enriched_messages(messages, zone)), "checked")
+        lost = keep(ops.rows_lacking(checked.where("ok"), stored), "lost-rows")
+        ids = F.lit(ops.max_id(stored) + 1) + F.monotonically_increasing_id()
+        table.write_batch(lost.withColumn("id", ids), history_path, batch)
+        refused = checked.where(~F.col("ok")).select("partition", "offset", *ENRICHED_COLUMNS, "failing")
+        table.write_refused(refused, refused_path, batch)
     return LoadResult(
         table.rows_of(spark, history_path, batch), table.read_refused(spark, refused_path, refused.schema, batch)
     )

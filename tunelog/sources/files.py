@@ -20,12 +20,16 @@ def stream_path(path: str) -> str:
     return path
 
 
+def scan_bytes(df: DataFrame) -> int:
+    """Size of the files that a batch scan reads, as Spark estimates it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a batch scan over all cores when its files give fewer tasks.
 
     Only inputs of up to ``SMALL_SCAN_BYTES`` are redistributed, so that parsing
     a few row groups does not run on a few cores. Larger ones keep Spark's splits.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if size <= SMALL_SCAN_BYTES and df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if scan_bytes(df) <= SMALL_SCAN_BYTES and df.rdd.getNumPartitions() < cores else df

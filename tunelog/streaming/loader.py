@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tunelog.operators.messages import max_id
 from tunelog.plans.loader import prepare_batch
+from tunelog.plans.tables import intermediate_tables
 from tunelog.schema import DEFAULT_ZONE
 from tunelog.sinks import history as table
 from tunelog.streaming.runs import each_batch
@@ -29,14 +30,20 @@ def batch_label(checkpoint: str, batch_id: int) -> str:
 
 
 def history_batch_writer(
-    spark: SparkSession, history_path: str, refused_path: str, checkpoint: str, zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    history_path: str,
+    refused_path: str,
+    checkpoint: str,
+    zone: str = DEFAULT_ZONE,
+    merge_every: int = 0,
 ):
     """The ``foreachBatch`` handler appending one micro-batch of messages.
 
     The table's largest id is read once, when the query (re)starts, leaving
     out the batch being written; after that the handler carries it forward
     from the ids each batch wrote, so a micro-batch costs work in proportion
-    to its own size, not the table's.
+    to its own size, not the table's. With ``merge_every``, the loads written so
+    far are merged into few files after every so many micro-batches.
     """
     high: dict[str, int] = {}
 
@@ -47,11 +54,14 @@ def history_batch_writer(
         if "id" not in high:
             high["id"] = max_id(table.rows_outside(spark, history_path, label))
         above = high["id"]
-        accepted, refused = prepare_batch(batch, above, zone, materialize_in=spark)
-        table.write_batch(accepted, history_path, label)
-        table.write_refused(refused, refused_path, label)
-        written = accepted.agg(F.max("id")).first()[0]
+        with intermediate_tables(spark) as keep:
+            accepted, refused = prepare_batch(batch, above, zone, keep)
+            table.write_batch(accepted, history_path, label)
+            table.write_refused(refused, refused_path, label)
+            written = accepted.agg(F.max("id")).first()[0]
         high["id"] = max(above, int(written)) if written is not None else above
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            table.merge_loads(spark, history_path)
 
     return write
 
@@ -63,7 +73,9 @@ def loader_writer(
     refused_path: str,
     checkpoint: str,
     zone: str = DEFAULT_ZONE,
+    merge_every: int = 100,
 ) -> DataStreamWriter:
     """Writer of the streaming loader; the table is ensured once before start."""
     table.ensure_history_table(spark, history_path)
-    return each_batch(messages, history_batch_writer(spark, history_path, refused_path, checkpoint, zone), checkpoint)
+    writer = history_batch_writer(spark, history_path, refused_path, checkpoint, zone, merge_every)
+    return each_batch(messages, writer, checkpoint)
