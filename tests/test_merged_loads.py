@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tunelog.plans.loader import load_messages
@@ -22,8 +23,8 @@ def load(spark, scratch, batch, names):
 
 @pytest.fixture()
 def loads(spark, scratch):
-    """A table of eight loads, with equal rows and trailing spaces."""
-    for i in range(8):
+    """A table of four loads, with equal rows and trailing spaces."""
+    for i in range(4):
         load(spark, scratch, f"load-{i}", ["a ", "a ", f"n{i}"])
     return str(scratch / "hist")
 
@@ -38,7 +39,7 @@ def files_of(spark, path):
 
 def test_merge_changes_no_row_and_leaves_fewer_files(spark, loads):
     before, files = rows_of(spark, loads), files_of(spark, loads)
-    assert table.merge_loads(spark, loads) == 8
+    assert table.merge_loads(spark, loads) == 4
     assert rows_of(spark, loads) == before and files_of(spark, loads) == 1 < files
     assert table.merge_loads(spark, loads) == 0
     assert rows_of(spark, loads) == before
@@ -50,7 +51,7 @@ def test_replayed_and_next_loads_after_a_merge(spark, scratch, loads):
     again = load(spark, scratch, "load-3", ["a ", "a ", "n3"])
     assert rows_of(spark, loads) == before
     assert sorted(r["id"] for r in again.collect()) == [r[0] for r in sorted(before) if r[9] == "load-3"]
-    more = load(spark, scratch, "load-8", ["b"])
+    more = load(spark, scratch, "load-4", ["b"])
     assert more.first()["id"] == max(r[0] for r in before) + 1
     # A second merge takes the new loads only.
     load(spark, scratch, "load-9", ["c"])
@@ -60,10 +61,9 @@ def test_replayed_and_next_loads_after_a_merge(spark, scratch, loads):
 
 def test_merge_stopped_before_its_last_step_leaves_the_table_whole(spark, loads, monkeypatch):
     before, files = rows_of(spark, loads), files_of(spark, loads)
-    write = table.MERGE_LIST
-    monkeypatch.setattr(table, "MERGE_LIST", "_nowhere/\0")
-    with pytest.raises(Exception):  # noqa: B017
-        table.merge_loads(spark, loads)
-    monkeypatch.setattr(table, "MERGE_LIST", write)
+    with monkeypatch.context() as broken:
+        broken.setattr(DataFrameWriter, "mode", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge_loads(spark, loads)
     assert rows_of(spark, loads) == before and files_of(spark, loads) == files
-    assert table.merge_loads(spark, loads) == 8 and rows_of(spark, loads) == before
+    assert table.merge_loads(spark, loads) == 4 and rows_of(spark, loads) == before

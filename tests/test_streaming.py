@@ -18,7 +18,14 @@ from tunelog.sources.poll_log import read_poll_log
 from tunelog.sources.topic import FolderTopic, read_topic
 from tunelog.session import checkpoint_root
 from tunelog.streaming.loader import batch_label, history_batch_writer, loader_writer
-from tunelog.streaming.producer import daily_fates, fate_stream, kept_plays_stream, rejected_stream
+from tunelog.streaming.producer import (
+    ProducerTargets,
+    daily_fates,
+    kept_plays_stream,
+    producer_writer,
+    published_messages,
+    refused_snapshots,
+)
 from tunelog.streaming.runs import each_batch, run_available, to_files
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
@@ -184,14 +191,15 @@ def test_running_counts_across_batches_and_restart(spark, data_root, scratch):
 
     def run():
         stream = read_topic(spark, FolderTopic(landing), streaming=True, max_per_trigger=1)
-        run_available(aggregates.counts_writer(aggregates.daily_song_counts(stream), out, ckpt))
+        counts = aggregates.daily_song_counts(stream)
+        run_available(aggregates.counts_writer(counts, out, ckpt, merge_every=2))
+        return aggregates.read_counts(spark, out, counts.schema)
 
     for part in parts[:2]:
         part.coalesce(1).write.mode("append").parquet(landing)
     run()
     parts[2].coalesce(1).write.mode("append").parquet(landing)
-    run()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in run().collect())
     keys = ["song_id", "day", "month", "year"]
     enriched = enriched_messages(messages)
     for k in keys:
@@ -209,20 +217,27 @@ def test_new_song_landing_a_month_late_is_published(spark, scratch):
     assert run_stream(spark, landing, out, ckpt) == [0, 1]
 
 
-def test_fates_and_quarantine_of_a_stream_in_two_parts(spark, scratch):
-    landing, fates, refused = (str(scratch / n) for n in ("polls", "fates", "refused"))
+def test_messages_fates_and_quarantine_of_a_stream_in_parts(spark, scratch):
+    landing, fates, refused, ckpt = (str(scratch / n) for n in ("polls", "fates", "refused", "ckpt"))
+    topic = FolderTopic(str(scratch / "topic"))
     # A made-up snapshot without a song name.
     lacking = snapshot("s", 1).replace('"name": "n", ', "")
     odd = [(90 + i, 1, T0, T0, text) for i, text in enumerate([None, '{"currently_playing_type": "ad"}', lacking])]
-    first = polls_at(spark, [0, 60, 600]).unionByName(spark.createDataFrame(odd, POLL_LOG_SCHEMA))
-    # The second part repeats the first three polls, a month late, and adds one of the same play.
-    second = polls_at(spark, [0, 60, 600, 660], landed_delay=30 * 86400)
-    for part in (first, second):
+    odd = spark.createDataFrame(odd, POLL_LOG_SCHEMA)
+    first = polls_at(spark, [0, 60, 600]).unionByName(odd)
+    # The second part repeats the first polls, a month late, and adds one of the same play.
+    second = polls_at(spark, [0, 60, 600, 660], landed_delay=30 * 86400).unionByName(odd)
+    for part in (first, second, odd.limit(0)):
         part.write.mode("append").parquet(landing)
         stream = read_poll_log(spark, landing, streaming=True)
-        run_available(to_files(fate_stream(stream), fates, str(scratch / "fates-ckpt")))
-        run_available(to_files(rejected_stream(stream), refused, str(scratch / "refused-ckpt")))
-    got = {r["fate"]: r["polls"] for r in daily_fates(spark.read.parquet(fates)).collect()}
+        run_available(producer_writer(spark, stream, ProducerTargets(topic, refused, fates), ckpt, merge_every=2))
+    got = {r["fate"]: r["polls"] for r in daily_fates(spark, fates).collect()}
     assert got == {"inactive": 1, "not_track": 1, "incomplete": 1, "emitted": 2, "repeat": 2}
-    assert [tuple(r) for r in spark.read.parquet(refused).collect()] == [(92, "item.name", lacking)]
-    assert track_polls(spark.read.parquet(landing)).count() == 8
+    assert [tuple(r) for r in refused_snapshots(spark, refused).collect()] == [(92, "item.name", lacking)] * 2
+    assert sorted(r["poll_id"] for r in published_messages(spark, topic).collect()) == [0, 2]
+    assert sorted(r["offset"] for r in read_topic(spark, topic, streaming=False).collect()) == [0, 2]
+    assert track_polls(spark.read.parquet(landing)).count() == 9
+
+
+def test_targets_before_the_first_micro_batch_are_empty(spark, scratch):
+    assert daily_fates(spark, str(scratch / "fates")).count() == refused_snapshots(spark, str(scratch / "refused")).count() == 0

@@ -15,7 +15,7 @@ from tunelog.functions.timeparts import utc_date
 from tunelog.operators import snapshots
 from tunelog.operators.dedup import ttl_dedup
 from tunelog.operators.messages import decode_messages, encode_messages, enrich
-from tunelog.plans.tables import POLL_LOG, materialize, table_path
+from tunelog.plans.tables import POLL_LOG, intermediate_tables, materialize, table_path
 from tunelog.schema import DEFAULT_TTL_SECONDS, DEFAULT_ZONE, ENRICHED_COLUMNS, FLAT_COLUMNS, PLAY_FIELDS, PlayField
 from tunelog.session import fresh_path
 from tunelog.sinks.topic import as_envelope, publish
@@ -146,15 +146,16 @@ def run_producer(
     suppression; the published rows are kept as a table so the suppression
     runs once.
     """
-    classified = materialize(
-        spark, snapshots.classify_polls(poll_log, fields).select("stage", "missing_path", *FLAT_COLUMNS), "classified"
-    )
-    rejected = classified.where(F.col("stage") == snapshots.INCOMPLETE).select("poll_id", "missing_path")
-    rejected.write.parquet(rejected_path or fresh_path(spark, "rejected-snapshots"))
-    keyed = classified.where(F.col("stage") == snapshots.KEYED).select(*FLAT_COLUMNS)
-    kept = ttl_dedup(keyed, ttl_seconds=ttl_seconds)
-    published = materialize(spark, encode_messages(kept.select(*FLAT_COLUMNS), carry=("poll_id", "polled_at")),
-                            "published")
+    with intermediate_tables(spark) as keep:
+        classified = keep(
+            snapshots.classify_polls(poll_log, fields).select("stage", "missing_path", *FLAT_COLUMNS), "classified"
+        )
+        rejected = classified.where(F.col("stage") == snapshots.INCOMPLETE).select("poll_id", "missing_path")
+        rejected.write.parquet(rejected_path or fresh_path(spark, "rejected-snapshots"))
+        keyed = classified.where(F.col("stage") == snapshots.KEYED).select(*FLAT_COLUMNS)
+        kept = ttl_dedup(keyed, ttl_seconds=ttl_seconds)
+        encoded = encode_messages(kept.select(*FLAT_COLUMNS), carry=("poll_id", "polled_at"))
+        published = materialize(spark, encoded, "published")
     publish(as_envelope(published), topic)
     return published
 

@@ -1,116 +1,33 @@
 """The history table: an append-only table of play rows with ids.
 
-A folder table is Parquet partitioned by ``load_batch``. Each write replaces
-exactly its own batch partition, so a batch written again after a failure
-leaves the same rows with the same ids instead of adding copies. A single
-Parquet file with the history columns also reads as a table, without batches.
-
-Many small loads can be merged into few files with :func:`merge_loads`. A list
-inside the table names the merged loads and the folder that holds their rows now.
-Readers take merged loads from there, and look for others only in the folder that
-loads go to since the last merge. The list grows by one file per merge, and that
-file's arrival is what makes a merge count.
-A JDBC table is written with plain appends, which are at-least-once.
+A folder table is written load by load (see :mod:`tunelog.sinks.parts`), so a load
+written again after a failure leaves the same rows with the same ids instead of
+adding copies. A single Parquet file with the history columns also reads as a
+table, without loads. A JDBC table is written with plain appends, which are
+at-least-once.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunelog.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, WIDTH_LIMITS
-from tunelog.sources.files import scan_bytes
+from tunelog.sinks.parts import MERGED_FILE_BYTES, PART_COLUMN, PartTable
 
-BATCH_COLUMN = "load_batch"
-FOLDER_SCHEMA = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.StringType(), True)])
-
-
-# Inside a folder table. Spark leaves names with a leading underscore out when it reads the table's folder.
-MERGE_LIST, MERGED_ROWS, LATER_LOADS = "_merges", "_merged", "_loads"
-MERGE_SCHEMA = T.StructType(
-    [
-        T.StructField("merge", T.LongType(), True),
-        T.StructField("folder", T.StringType(), True),
-        T.StructField(BATCH_COLUMN, T.StringType(), True),
-    ]
-)
-
-# Size of the files that a merge aims at.
-MERGED_FILE_BYTES = 256 << 20
-
-
-def _read_if_there(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Where a folder table's rows stand."""
-
-    path: str
-    merges: DataFrame | None
-    folders: list[str]
-
-    @property
-    def loads(self) -> str:
-        """The folder that loads go to."""
-        return f"{self.path}/{LATER_LOADS}/{self.folders[-1]}" if self.folders else self.path
-
-    def rows(self, spark: SparkSession) -> DataFrame | None:
-        """All rows with their batch label, or None when there is no table."""
-        rows = _read_if_there(spark, FOLDER_SCHEMA, self.loads)
-        if not self.folders:
-            return rows
-        merged = spark.read.schema(FOLDER_SCHEMA).parquet(*[f"{self.path}/{MERGED_ROWS}/{f}" for f in self.folders])
-        return merged if rows is None else merged.unionByName(rows)
-
-    def has_merged(self, batch: str) -> bool:
-        return self.merges is not None and not self.merges.where(F.col(BATCH_COLUMN) == batch).isEmpty()
-
-
-def _layout(spark: SparkSession, path: str) -> _Layout:
-    path = path.rstrip("/")
-    merges = _read_if_there(spark, MERGE_SCHEMA, f"{path}/{MERGE_LIST}")
-    folders = [] if merges is None else sorted(merges.select("merge", "folder").distinct().collect())
-    return _Layout(path, merges, [r["folder"] for r in folders])
-
-
-def _read_folder(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's rows with their batch label, or None when the path is absent."""
-    return _layout(spark, path).rows(spark)
+BATCH_COLUMN = PART_COLUMN
+FOLDER_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType(), True)])
 
 
 def merge_loads(spark: SparkSession, path: str, file_bytes: int = MERGED_FILE_BYTES) -> int:
-    """Write the rows of all loads since the last merge into few files; return how many loads that were.
-
-    No row changes, and ids stay. Earlier merges aren't rewritten, so the work doesn't grow
-    with the table. Until the last step, which adds one file to the list of merged loads, readers
-    see the loads as they were; a merge stopped before that leaves a folder that nobody reads.
-    A merged load that is written again adds nothing. Run one merge at a time, and none
-    while a load is being written. The files of the single loads stay, for readers that have
-    begun; nothing reads them afterwards, so they can be removed by the storage's own means.
+    """Merge the small loads of the table at ``path`` into few files; return how many loads that were.
+
+    No row and no id changes, and a merged load that is written again adds nothing.
     """
-    layout = _layout(spark, path)
-    rows = _read_if_there(spark, FOLDER_SCHEMA, layout.loads)
-    if rows is None or rows.select(BATCH_COLUMN).distinct().limit(2).count() < 2:
-        return 0
-    folder = uuid.uuid4().hex
-    target = f"{layout.path}/{MERGED_ROWS}/{folder}"
-    rows.coalesce(1 + scan_bytes(rows) // file_bytes).write.parquet(target)
-    loads = spark.read.schema(FOLDER_SCHEMA).parquet(target).select(BATCH_COLUMN).distinct()
-    listed = loads.select(F.lit(len(layout.folders) + 1).cast("bigint").alias("merge"), F.lit(folder).alias("folder"), BATCH_COLUMN)
-    listed.coalesce(1).write.mode("append").parquet(f"{layout.path}/{MERGE_LIST}")
-    return loads.count()
+    return PartTable(spark, path, HISTORY_SCHEMA).merge(file_bytes=file_bytes)
 
 
 def ensure_history_table(spark: SparkSession, path: str) -> DataFrame:
@@ -119,14 +36,14 @@ def ensure_history_table(spark: SparkSession, path: str) -> DataFrame:
     An existing table is left as it is, rows included, so ensuring twice is
     no error.
     """
-    if _read_folder(spark, path) is None:
+    if PartTable(spark, path, HISTORY_SCHEMA).rows() is None:
         spark.createDataFrame([], FOLDER_SCHEMA).write.partitionBy(BATCH_COLUMN).parquet(path)
     return read_history(spark, path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the history table: ``id`` and the 17 history columns."""
-    df = _read_folder(spark, path)
+    df = PartTable(spark, path, HISTORY_SCHEMA).rows()
     if df is None:
         raise FileNotFoundError(f"no history table at {path}")
     return df.select(*HISTORY_COLUMNS)
@@ -134,48 +51,28 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def rows_outside(spark: SparkSession, path: str, batch: str) -> DataFrame:
     """Rows of an existing table that batch ``batch`` did not write."""
-    df = _read_folder(spark, path)
+    df = PartTable(spark, path, HISTORY_SCHEMA).rows()
     return df.where(F.col(BATCH_COLUMN).isNull() | (F.col(BATCH_COLUMN) != batch)).select(*HISTORY_COLUMNS)
 
 
 def rows_of(spark: SparkSession, path: str, batch: str) -> DataFrame:
     """Rows that batch ``batch`` wrote to the table."""
-    return _read_folder(spark, path).where(F.col(BATCH_COLUMN) == batch).select(*HISTORY_COLUMNS)
+    return PartTable(spark, path, HISTORY_SCHEMA).rows().where(F.col(BATCH_COLUMN) == batch).select(*HISTORY_COLUMNS)
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:
-    """Write ``rows`` as batch ``batch`` of the folder table, replacing an earlier try.
-
-    A batch that has been merged is whole and stays as it is.
-    """
-    layout = _layout(rows.sparkSession, path)
-    if layout.has_merged(batch):
-        return
-    (
-        rows.select(*HISTORY_COLUMNS)
-        .withColumn(BATCH_COLUMN, F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(layout.loads)
-    )
+    """Write ``rows`` as batch ``batch`` of the folder table, replacing an earlier try."""
+    PartTable(rows.sparkSession, path, HISTORY_SCHEMA).write(rows, batch)
 
 
 def read_refused(spark: SparkSession, path: str, columns: T.StructType, batch: str) -> DataFrame:
     """The rows refused in batch ``batch``; none where every row was accepted."""
-    schema = T.StructType([*columns.fields, T.StructField(BATCH_COLUMN, T.StringType(), True)])
-    return spark.read.schema(schema).parquet(path).where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
+    return PartTable(spark, path, columns).rows().where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
 
 
 def write_refused(rows: DataFrame, path: str, batch: str) -> None:
     """Keep refused rows, with their failing columns, apart from the table."""
-    (
-        rows.withColumn(BATCH_COLUMN, F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
+    PartTable(rows.sparkSession, path, rows.schema).write(rows, batch)
 
 
 @dataclass(frozen=True)

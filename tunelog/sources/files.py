@@ -25,11 +25,13 @@ def scan_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over all cores when its files give fewer tasks.
+def spread_small_scan(df: DataFrame, stream: DataFrame | None = None) -> DataFrame:
+    """Spread a batch scan, or the ``stream`` that reads the same files, over all cores when the files give fewer tasks.
 
     Only inputs of up to ``SMALL_SCAN_BYTES`` are redistributed, so that parsing
     a few row groups does not run on a few cores. Larger ones keep Spark's splits.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if scan_bytes(df) <= SMALL_SCAN_BYTES and df.rdd.getNumPartitions() < cores else df
+    few = scan_bytes(df) <= SMALL_SCAN_BYTES and df.rdd.getNumPartitions() < cores
+    rows = df if stream is None else stream
+    return rows.repartition(cores) if few else rows

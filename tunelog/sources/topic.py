@@ -61,5 +61,6 @@ def read_topic(
         reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(source.file_format)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-        return reader.load(stream_path(source.path))
-    return spread_small_scan(spark.read.schema(ENVELOPE_SCHEMA).format(source.file_format).load(source.path))
+        return reader.load(stream_path(source.path)).select(*ENVELOPE_COLUMNS)
+    messages = spark.read.schema(ENVELOPE_SCHEMA).format(source.file_format).load(source.path)
+    return spread_small_scan(messages.select(*ENVELOPE_COLUMNS))

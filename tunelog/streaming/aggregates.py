@@ -2,18 +2,22 @@
 
 The counts are aggregate state in the checkpoint. Late messages count in
 their own date and hour however late they come, so no watermark evicts a
-group; every micro-batch rewrites the whole, small result table, which makes
-a replayed batch harmless.
+group. Each micro-batch writes only the groups that it changed, as a part of the
+result table. Counts only grow, so a group's largest one is the latest, and a
+micro-batch written again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunelog.operators.messages import enriched_messages
 from tunelog.schema import DEFAULT_ZONE
+from tunelog.sinks.parts import PART_COLUMN, PartTable
+from tunelog.streaming.runs import batch_label, each_batch
 
 
 def _present(*cols: str):
@@ -41,22 +45,30 @@ def hourly_plays(messages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return enriched.groupBy(*keys, "song_id").agg(F.count(F.lit(1)).alias("plays"))
 
 
-def rewrite_result(path: str):
-    """``foreachBatch`` handler replacing the result table with the batch's full result."""
+def latest_counts(written: DataFrame) -> DataFrame:
+    """One row per group with its latest count, from all that were written."""
+    groups = [c for c in written.columns if c not in ("plays", PART_COLUMN)]
+    return written.groupBy(*groups).agg(F.max("plays").alias("plays"))
 
-    def write(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(path)
 
-    return write
+def read_counts(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """The counts at ``path`` as far as the stream has come; none before its first micro-batch."""
+    return latest_counts(PartTable(spark, path, columns).read()).select(*columns.names)
 
 
-def counts_writer(counts: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Writer keeping the complete counts at ``path`` after every micro-batch."""
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(rewrite_result(path))
-        .option("checkpointLocation", checkpoint)
-    )
+def counts_writer(counts: DataFrame, path: str, checkpoint: str, merge_every: int = 100) -> DataStreamWriter:
+    """Writer adding the changed counts of every micro-batch to the table at ``path``.
+
+    After every ``merge_every`` micro-batches, what was written is merged to one row per group.
+    """
+    table = PartTable(counts.sparkSession, path, counts.schema)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        table.write(changed, batch_label(checkpoint, batch_id), replace=False)
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            table.merge(latest_counts)
+
+    return each_batch(counts, write, checkpoint, mode="update")
 
 
 def hourly_from_song_hours(song_hours: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ batch's ids exceed those before it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,13 +18,7 @@ from tunelog.plans.loader import prepare_batch
 from tunelog.plans.tables import intermediate_tables
 from tunelog.schema import DEFAULT_ZONE
 from tunelog.sinks import history as table
-from tunelog.streaming.runs import each_batch
-
-
-def batch_label(checkpoint: str, batch_id: int) -> str:
-    """Partition name of a micro-batch, tied to the checkpoint that numbers it."""
-    tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
-    return f"{tag}-{batch_id:012d}"
+from tunelog.streaming.runs import batch_label, each_batch
 
 
 def history_batch_writer(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,12 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def batch_label(checkpoint: str, batch_id: int) -> str:
+    """Name of a micro-batch's part in a table, tied to the checkpoint that numbers it."""
+    tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
+    return f"{tag}-{batch_id:012d}"
+
+
 def to_files(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Append the stream's rows to Parquet files at ``path``, exactly once."""
     return stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode(
