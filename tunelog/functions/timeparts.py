@@ -81,6 +81,11 @@ def text_to_local(text: Column) -> Column:
     return F.when(text.rlike(TIME_TEXT_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 
+def local_to_epoch_ms(local: Column, zone: str = "UTC") -> Column:
+    """Epoch milliseconds of a TIMESTAMP_NTZ value on the clock of ``zone``."""
+    return local_seconds(F.convert_timezone(F.lit(zone), F.lit("UTC"), local)) * 1000
+
+
 def local_seconds(local: Column) -> Column:
     """Seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ value on the same clock."""
     days = F.unix_date(local.cast("date")).cast("bigint")

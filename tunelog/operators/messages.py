@@ -14,7 +14,13 @@ from pyspark.sql.window import WindowSpec
 
 from tunelog.functions.codec import decode_problem, decoded_fields, encode_record, message_variant, parsed_message
 from tunelog.functions.plan_shapes import evaluate_once
-from tunelog.functions.timeparts import calendar_parts, epoch_ms_to_local, time_text
+from tunelog.functions.timeparts import (
+    calendar_parts,
+    epoch_ms_to_local,
+    local_to_epoch_ms,
+    text_to_local,
+    time_text,
+)
 from tunelog.schema import (
     CALENDAR_COLUMNS,
     DEFAULT_ZONE,
@@ -31,6 +37,16 @@ def encode_messages(plays: DataFrame, carry: tuple[str, ...] = ("poll_id",)) ->
     return plays.select(*carry, *PLAY_COLUMNS, encode_record(PLAY_COLUMNS).alias("value"))
 
 
+def messages_from_history(history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stored rows as messages again: ``id``, the eleven play-record fields and ``value``.
+
+    The time text is read on the clock of ``zone``; it gives NULL unless it names a real time.
+    """
+    epoch = local_to_epoch_ms(text_to_local(F.col("timestamp")), zone)
+    plays = history.select("id", *[epoch.alias(c) if c == "timestamp" else F.col(c) for c in PLAY_COLUMNS])
+    return encode_messages(plays, carry=("id",))
+
+
 def decode_messages(messages: DataFrame, carry: tuple[str, ...] = POSITION) -> DataFrame:
     """One row per message: ``carry`` columns, then the eleven play-record fields.
 

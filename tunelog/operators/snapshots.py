@@ -100,6 +100,11 @@ def _gates(v: Column) -> tuple[Column, Column]:
     return active, track
 
 
+def is_track(v: Column) -> Column:
+    """True when a poll's parsed payload is a music track."""
+    return _gates(v)[1]
+
+
 def classify_polls(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> DataFrame:
     """Every poll with the stage it reaches, the path it lacks, and its play record.
 
@@ -131,6 +136,20 @@ def classify_polls(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS
     return evaluate_once(classified)
 
 
+def partial_plays(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> DataFrame:
+    """Play records of track snapshots that hold an item, with nulls for what they lack.
+
+    Artist names and ids have one element per artist, null where it can't be reached. Snapshots
+    without an integer timestamp have no play key and are left out.
+    """
+    parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
+    v = F.col(_SNAP)
+    flat = [_flat_value(v, f, fields).alias(f.name) for f in fields]
+    usable = F.coalesce(is_track(v) & (variant_kind(get(v, "item")) == "OBJECT"), F.lit(False))
+    read = evaluate_once(parsed.select("poll_id", "polled_at", *flat, usable.alias(_PASSES)))
+    return read.where(F.col(_PASSES) & F.col("timestamp").isNotNull()).select(*FLAT_COLUMNS)
+
+
 def _stages_from(stage: str) -> list[str]:
     order = [INACTIVE, NOT_TRACK, INCOMPLETE, NO_KEY, KEYED]
     return order[order.index(stage):]

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelog.operators import reports
+from tunelog.operators.messages import decode_messages, messages_from_history
 from tunelog.plans.tables import PLAY_HISTORY, materialize, table_path
+from tunelog.schema import DEFAULT_ZONE, PLAY_COLUMNS
+from tunelog.session import fresh_path
 from tunelog.sinks.history import read_history
+from tunelog.sinks.topic import as_envelope, publish
+from tunelog.sources.topic import FolderTopic, read_topic
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +74,16 @@ def history_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, reports.history_without_repeats(history(spark, data_dir)), "clean-history")
 
 
+def rebuild_topic_from_history(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The stored history published to a new topic, as read back from there."""
+    topic = FolderTopic(fresh_path(spark, "topic"))
+    messages = messages_from_history(history(spark, data_dir), zone)
+    created = F.timestamp_millis(F.col("timestamp"))
+    publish(as_envelope(messages.withColumn("created", created), offset_col="id", created_col="created"), topic)
+    published = read_topic(spark, topic, streaming=False).withColumnRenamed("offset", "id")
+    return decode_messages(published, carry=("id", "value")).select("id", *PLAY_COLUMNS, "value")
+
+
 def device_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Listening sessions per device, with their length and number of songs."""
     return reports.device_sessions(history(spark, data_dir), gap_seconds)

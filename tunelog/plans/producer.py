@@ -12,16 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelog.functions.timeparts import utc_date
-from tunelog.operators import snapshots
+from tunelog.operators import listening, snapshot_profile, snapshots
 from tunelog.operators.dedup import ttl_dedup
 from tunelog.operators.messages import decode_messages, encode_messages, enrich
 from tunelog.plans.tables import POLL_LOG, intermediate_tables, materialize, table_path
-from tunelog.schema import DEFAULT_TTL_SECONDS, DEFAULT_ZONE, ENRICHED_COLUMNS, FLAT_COLUMNS, PLAY_FIELDS, PlayField
+from tunelog.schema import (
+    DEFAULT_TTL_SECONDS,
+    DEFAULT_ZONE,
+    ENRICHED_COLUMNS,
+    FLAT_COLUMNS,
+    PLAY_FIELDS,
+    PLAY_KEY,
+    PlayField,
+)
 from tunelog.session import fresh_path
 from tunelog.sinks.topic import as_envelope, publish
 from tunelog.sources.files import spread_small_scan
 from tunelog.sources.poll_log import read_poll_log
-from tunelog.sources.topic import FolderTopic
+from tunelog.sources.topic import BrokerTopic, FolderTopic, read_topic
 
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +67,21 @@ def listening_minutes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.listening_minutes_daily(polls(spark, data_dir))
 
 
+def song_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each minute of a song was heard, and by how many listeners."""
+    return listening.song_dropoff(polls(spark, data_dir))
+
+
+def songs_played_next(spark: SparkSession, data_dir: str, k: int = 10, gap_seconds: int = 1800) -> DataFrame:
+    """The most frequent followers of each song."""
+    return listening.songs_played_next(polls(spark, data_dir), k, gap_seconds)
+
+
+def profile_snapshot_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON path and type in the snapshots, how often and when it was seen."""
+    return snapshot_profile.profile_snapshot_paths(polls(spark, data_dir))
+
+
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete snapshots as flat play records."""
     return snapshots.flatten_snapshots(polls(spark, data_dir))
@@ -167,6 +190,39 @@ def ingest_polls_to_topic(spark: SparkSession, data_dir: str, ttl_seconds: float
     return published.drop("polled_at")
 
 
+def publish_refused_plays(
+    spark: SparkSession,
+    poll_log: DataFrame,
+    topic: FolderTopic | BrokerTopic,
+    ttl_seconds: float = DEFAULT_TTL_SECONDS,
+    fields: tuple[PlayField, ...] = PLAY_FIELDS,
+) -> None:
+    """Publish plays that were lost because their snapshots lacked a detail, with nulls for what is missing.
+
+    Plays that a complete snapshot has shown are in the topic already and are left out.
+    Repeats are suppressed as in :func:`run_producer`.
+    """
+    refused = F.when(F.col("stage") == snapshots.INCOMPLETE, F.col("payload")).alias("payload")
+    with intermediate_tables(spark) as keep:
+        columns = ("stage", "poll_id", "polled_at", *PLAY_KEY, refused)
+        classified = keep(snapshots.classify_polls(poll_log, fields).select(*columns), "classified")
+        partial = snapshots.partial_plays(classified.where(F.col("stage") == snapshots.INCOMPLETE), fields).alias("a")
+        known = classified.where(F.col("stage") == snapshots.KEYED).select(*PLAY_KEY).distinct().alias("b")
+        same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in PLAY_KEY]
+        kept = ttl_dedup(partial.join(known, same, "left_anti"), ttl_seconds=ttl_seconds)
+        publish(as_envelope(encode_messages(kept, carry=("poll_id", "polled_at"))), topic)
+
+
+def republish_refused_plays(
+    spark: SparkSession, data_dir: str, ttl_seconds: float = DEFAULT_TTL_SECONDS
+) -> DataFrame:
+    """Plays recovered from refused snapshots, as read back from the topic."""
+    topic = FolderTopic(fresh_path(spark, "topic"))
+    publish_refused_plays(spark, polls(spark, data_dir), topic, ttl_seconds)
+    published = read_topic(spark, topic, streaming=False).withColumnRenamed("offset", "poll_id")
+    return decode_messages(published, carry=("poll_id",))
+
+
 def enriched_plays(published: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Published messages decoded and given time text and calendar parts."""
     decoded = decode_messages(published, carry=("poll_id",))
