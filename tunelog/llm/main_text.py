@@ -16,13 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tunelog.llm.page_blocks import Block, blocks
+from tunelog.llm.sampling import check_sample, sampled
 
 SAMPLE_PAGES = 300
 PATH, WORDS, UNITS = 64, 16, 16
 INPUTS = PATH + WORDS + 4
+PADDED_BLOCKS = 16_384  # blocks, padding included, that are labelled at once
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that hold the article, and those that never belong to it.
 MAIN = frozenset(("article", "main"))
@@ -69,7 +70,7 @@ class Labeller:
         ]
 
     @staticmethod
-    def _run(x: np.ndarray, mask: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
+    def _run(x: np.ndarray, mask: np.ndarray, w: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
         pages, steps, _ = x.shape
         h = c = np.zeros((pages, UNITS), np.float32)
         out, kept = np.zeros((pages, steps, UNITS), np.float32), []
@@ -79,7 +80,8 @@ class Labeller:
             gates = 1 / (1 + np.exp(-z[:, : 3 * UNITS]))
             i, f, o = gates[:, :UNITS], gates[:, UNITS : 2 * UNITS], gates[:, 2 * UNITS :]
             g, m = np.tanh(z[:, 3 * UNITS :]), mask[:, t, None]
-            kept.append((joined, i, f, o, g, c, m))
+            if learning:
+                kept.append((joined, i, f, o, g, c, m))
             c = m * (f * c + i * g) + (1 - m) * c
             h = m * (o * np.tanh(c)) + (1 - m) * h
             out[:, t] = h
@@ -112,9 +114,9 @@ class Labeller:
             x[i, : len(page)], mask[i, : len(page)] = page, 1
         return x, mask
 
-    def _outputs(self, x: np.ndarray, mask: np.ndarray):
-        ahead, kept = self._run(x, mask, self.weights[0])
-        behind, kept_behind = self._run(x[:, ::-1], mask[:, ::-1], self.weights[1])
+    def _outputs(self, x: np.ndarray, mask: np.ndarray, learning: bool = False):
+        ahead, kept = self._run(x, mask, self.weights[0], learning)
+        behind, kept_behind = self._run(x[:, ::-1], mask[:, ::-1], self.weights[1], learning)
         both = np.concatenate([ahead, behind[:, ::-1], np.ones((*mask.shape, 1), np.float32)], axis=2)
         return 1 / (1 + np.exp(-(both @ self.weights[2]))), both, kept, kept_behind
 
@@ -131,7 +133,7 @@ class Labeller:
                 y = np.zeros_like(mask)
                 for row, i in enumerate(part):
                     y[row, : len(labels[i])] = labels[i]
-                p, both, kept, kept_behind = self._outputs(x, mask)
+                p, both, kept, kept_behind = self._outputs(x, mask, learning=True)
                 error = (p - y) * mask / mask.sum()
                 inner = error[:, :, None] * self.weights[2][:-1]
                 slopes = [
@@ -148,9 +150,11 @@ class Labeller:
     def main_blocks(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """Per page, whether each block belongs to the main text. Pages of similar length run together."""
         found: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
-        order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), 128):
-            part = order[start : start + 128]
+        order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: -len(pages[i]))
+        while order:
+            # Pages are padded to the longest, which comes first.
+            size = max(1, PADDED_BLOCKS // len(pages[order[0]]))
+            part, order = order[:size], order[size:]
             p = self._outputs(*self._padded([pages[i] for i in part]))[0]
             for row, i in enumerate(part):
                 found[i] = p[row, : len(pages[i])] >= 0.5
@@ -204,8 +208,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     marked = pages.where("html is not null").select("page_id", "html")
-    share = int(1_000_000 * min(1.0, SAMPLE_PAGES / max(1, marked.count())))
-    sample = marked.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share).toPandas().sort_values("page_id")
+    rows = marked.count()
+    sample = marked.where(sampled("page_id", rows, SAMPLE_PAGES)).toPandas().sort_values("page_id")
+    check_sample(len(sample), rows, SAMPLE_PAGES)
     model = train(sample["html"].tolist())
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

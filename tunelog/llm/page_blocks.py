@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 #: Elements whose content is not text.
@@ -16,13 +17,13 @@ INLINE = frozenset(
 )
 #: Elements that an opening tag of the same kind closes, if no other block lies between.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*+\"|'[^']*+'|[^'\"<>])*+)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 @dataclass
 class Block:
-    """One leaf block: its text, the names of the elements around it, and its share of linked text."""
+    """One leaf block: its text, the names of the elements around it with the innermost last, and its share of linked text."""
 
     path: tuple[str, ...]
     text: str
@@ -46,14 +47,28 @@ def blocks(page: str | None) -> list[Block]:
     found: list[Block] = []
     stack: list[_Open] = []
     parts: list[str] = []
+    tags: Counter[str] = Counter()  # open elements by tag
+    around: Counter[str] = Counter()  # names of open blocks
     linked = 0
     at = 0
 
+    def close(depth: int) -> None:
+        for element in stack[depth:]:
+            tags[element.tag] -= 1
+            if element.is_block:
+                for name in (element.tag, *element.names):
+                    around[name] -= 1
+                    if not around[name]:
+                        del around[name]
+        del stack[depth:]
+
     def finish() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(tuple(x for o in stack if o.is_block for x in (o.tag, *o.names)), text, linked / len(text)))
+            last = next((o for o in reversed(stack) if o.is_block), None)
+            innermost = (last.tag, *last.names)[-1:] if last else ()
+            found.append(Block((*around, *innermost), text, linked / len(text)))
         parts.clear()
         linked = 0
 
@@ -62,7 +77,7 @@ def blocks(page: str | None) -> list[Block]:
         text = page[at : tag.start() if tag else len(page)]
         if text:
             parts.append(text)
-            linked += len(text) if any(o.tag == "a" for o in stack) else 0
+            linked += len(text) if tags["a"] else 0
         if not tag:
             break
         at = tag.end()
@@ -75,17 +90,20 @@ def blocks(page: str | None) -> list[Block]:
         if name != "a":
             finish()
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == name), None)
-            if depth is not None:
-                del stack[depth:]
+            if tags[name]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == name))
         elif name in RAW and name != "head":
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID:
-            blocks_open = [o for o in stack if o.is_block]
-            if name in SELF_CLOSING and blocks_open and blocks_open[-1].tag == name:
-                del stack[stack.index(blocks_open[-1]) :]
+            if name in SELF_CLOSING and tags[name]:
+                last = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].is_block)
+                if stack[last].tag == name:
+                    close(last)
             names = tuple(x.lower() for groups in _NAMES.findall(tag[3]) for x in re.split(r"[\s_-]+", "".join(groups)) if x)
             stack.append(_Open(name, names, name != "a"))
+            tags[name] += 1
+            if name != "a":
+                around.update((name, *names))
     finish()
     return found

@@ -29,8 +29,9 @@ ALLOWED = (
     r"^(?!.*[A-Z](?![a-z]{2}))(?=.+[A-Z+/_=-])[^0-9]+$|^[A-Z]+[+/_=-][A-Z+/_=-]*$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i)example|sample|placeholder|changeme|dummy|redacted|x{6}",
-    r"(?i)abcdefgh|12345678|98765432",
-    r"^(?=.*/)(?!.*([A-Z](?![a-z]{2})|[0-9]{5}|[0-9][A-Za-z]))[A-Za-z0-9/_-]+$|\d{4}-\d{2}-\d{2}|^[0-9_+=/-]+$",
+    r"(?i)^[a-z]*abcdefgh[a-z]*[0-9+/=_-]*$",
+    r"^(?=.*/)(?!.*([A-Z](?![a-z]{2})|[0-9]{5}|[0-9][A-Za-z]))[A-Za-z0-9/_-]+$|^[0-9_+=/-]+$",
+    r"^([A-Za-z]?[a-z]*+[_/=+-])*+\d{4}-\d{2}-\d{2}([_/=+-]([A-Za-z]?[a-z]*+|[0-9]*+))*+$",
 )
 
 
@@ -88,6 +89,17 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.aggregate(changes, start, step, lambda s: math.log2(window) - s["low"] / window)
 
 
+def highest_entropy(text: Column, window: int = WINDOW) -> Column:
+    """:func:`window_entropy` of a text of any length, in time that grows with the length.
+
+    The text is read in pieces that overlap by one window less a character, so every
+    window lies in one of them.
+    """
+    step = 10 * window
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{step + window - 1}}})).{{1,{step}}}"), F.lit(1))
+    return F.array_max(F.transform(pieces, lambda piece: window_entropy(piece, window)))
+
+
 def _is_random(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
@@ -95,7 +107,7 @@ def _is_random(value: Column) -> Column:
     limit = F.lit(math.inf)
     for pattern, bits in reversed(CLASSES):
         limit = F.when(value.rlike(pattern), F.lit(bits)).otherwise(limit)
-    return F.when(allowed, F.lit(False)).otherwise(window_entropy(value) >= limit)
+    return F.when(allowed, F.lit(False)).otherwise(highest_entropy(value) >= limit)
 
 
 def _listed(spans: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelog.llm import trees
+from tunelog.llm.sampling import sampled
 from tunelog.plans.tables import materialize
 
 SAMPLE_ROWS = 12_000  # labelled documents that the model is fitted on
@@ -133,8 +134,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Scorer:
     kinds every score is the share of toxic labels.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")).where(~held_out())
-    share = min(1.0, SAMPLE_ROWS / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = known.where(sampled("doc_id", known.count(), SAMPLE_ROWS))
     labelled = materialize(docs.sparkSession, docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "labelled")
     lexicon = learn_lexicon(labelled)
     sample = labelled.mapInPandas(_features(lexicon, ["doc_id", "toxic"]), "doc_id long, toxic int, features array<double>").toPandas()
