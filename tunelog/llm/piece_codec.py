@@ -20,7 +20,7 @@ from tunelog.llm.words import chunks, mixed
 
 MARK = "▁"
 LITERAL_MARK = 0x110000  # a mark that is part of the text; no piece has it
-SHORT = 48  # longer words are walked on their own
+SHORT = 48  # longer words share too little to be walked together
 BYTE_COST = 14.0  # cost of a character without a piece, per byte
 FILTER_BITS = 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -138,16 +138,67 @@ def _traced(words: list[str], at: np.ndarray, back: np.ndarray, chosen: np.ndarr
     return found[order].astype(np.int32), np.bincount(owners, minlength=len(words))
 
 
+def long_cuts(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The same as :func:`best_cuts` for long words, such as texts without spaces.
+
+    The words are laid end to end, and the pieces that occur anywhere in them are
+    found for all places at once. One pass then keeps the best way to each place. As no
+    piece reaches from one word into the next, every word is cut as if it stood alone.
+    """
+    lengths = np.array([len(x) for x in words]) + 1
+    firsts = np.cumsum(lengths) - lengths
+    text = "".join(MARK + x for x in words)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).copy()
+    codes[codes == ord(MARK)] = LITERAL_MARK
+    codes[firsts] = ord(MARK)
+    size = len(codes)
+    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, _BASE)]), dtype=np.uint64)
+    inverses = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, _INVERSE)]), dtype=np.uint64)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(mixed(codes.astype(np.uint64) + np.uint64(1)) * powers[:size], out=sums[1:])
+    steps, starts, places = [], [], []
+    for step in range(1, min(pieces.longest, size) + 1):
+        hit, place = pieces.find((sums[step:] - sums[:-step]) * inverses[: size - step + 1])
+        steps.append(np.full(len(hit), step))
+        starts.append(hit)
+        places.append(place)
+    steps, starts, places = (np.concatenate(x) for x in (steps, starts, places))
+    order = np.lexsort((steps, starts + steps))
+    ends = np.searchsorted((starts + steps)[order], np.arange(1, size + 2)).tolist()
+    steps, places = steps[order].tolist(), places[order]
+    values, ids = pieces.scores[places].tolist(), pieces.ids[places].tolist()
+    spelling = (BYTE_COST * np.array([1, 2, 3, 4])[np.searchsorted([0x80, 0x800, 0x10000], codes, "right")]).tolist()
+    score, back, chosen = [0.0] * (size + 1), [1] * (size + 1), [-1] * (size + 1)
+    for end in range(1, size + 1):
+        best = score[end - 1] - spelling[end - 1]
+        for k in range(ends[end - 1], ends[end]):
+            value = score[end - steps[k]] + values[k]
+            if value > best:
+                best, back[end], chosen[end] = value, steps[k], ids[k]
+        score[end] = best
+    found, owners, at = [], [], size
+    while at:
+        cut = [chosen[at]] if chosen[at] >= 0 else pieces.bytes[list(text[at - 1].encode())][::-1].tolist()
+        found += cut
+        owners += [at - 1] * len(cut)
+        at -= back[at]
+    owner = np.searchsorted(firsts, np.array(owners), "right") - 1
+    return np.array(found[::-1], np.int32), np.bincount(owner, minlength=len(words))
+
+
 def encode(texts: list[str | None], pieces: Pieces) -> list[np.ndarray | None]:
     """Piece ids of whole texts. A null text has none, and an empty one an empty list."""
     split = [x.split(" ") if x else [] for x in texts]
     words = sorted({w for x in split for w in x})
     long = [w for w in words if len(w) > SHORT]
     words = [w for w in words if len(w) <= SHORT]
-    parts = [words[i : i + (1 << 15)] for i in range(0, len(words), 1 << 15)] + [[w] for w in long]
+    parts = [words[i : i + (1 << 15)] for i in range(0, len(words), 1 << 15)]
+    cuts = [best_cuts(part, pieces) for part in parts]
+    if long:
+        parts.append(long)
+        cuts.append(long_cuts(long, pieces))
     if not parts:
         return [None if x is None else np.zeros(0, np.int32) for x in texts]
-    cuts = [best_cuts(part, pieces) for part in parts]
     ids, sizes = np.concatenate([x for x, _ in cuts]), np.concatenate([x for _, x in cuts])
     number = {w: i for i, w in enumerate(w for part in parts for w in part)}
     used = np.array([number[w] for x in split for w in x])
