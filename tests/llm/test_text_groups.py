@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -62,6 +64,24 @@ def test_equal_texts_keep_the_largest_id(odd_docs):
     assert rows[1]["group_size"] == 2 and rows[5]["kept"] and not rows[4]["kept"]
 
 
+def test_equal_texts_equal_brute_force(spark, odd_docs):
+    """Texts made up for the test: one very frequent, and many with a common beginning longer than the splitters."""
+    pick = random.Random(8)
+    licence = "Permission is hereby granted, free of charge, to any person obtaining a copy of this text. "
+    texts = {i: pick.choice(("Same", "same", "SAME")) for i in range(1000, 2500)}
+    texts |= {i: licence + str(pick.randrange(300)) + "É"[: i % 2] for i in range(3000, 3900)}
+    texts |= {r["doc_id"]: r["text"] for r in odd_docs.collect()}
+    groups = defaultdict(list)
+    for i, text in texts.items():
+        groups[(text or "").translate(LOWER)].append(i)
+    expected = {
+        (i, max(ids), len(ids), i == max(ids), hashlib.sha256(text.encode()).hexdigest()) for text, ids in groups.items() for i in ids
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = equal_texts(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256").collect()
+    assert len(found) == len(texts) and {tuple(r) for r in found} == expected
+
+
 def test_empty_tables_give_empty_results(no_docs):
     assert similar_documents(no_docs).count() == equal_texts(no_docs).count() == 0
 
