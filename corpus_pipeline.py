@@ -1,7 +1,11 @@
 """Preparation of a text corpus in stages, from raw documents to vocabulary pieces.
 
 Each stage takes the documents that the one before it kept. All but the last
-return them with all their columns.
+return them with all their columns, whatever these are named or hold.
+
+Null texts count as empty, and very long ones are read whole. Of equal texts, null and empty
+ones included, the largest doc_id stays; of similar texts, the smallest. Documents of no
+source are mixed by what their texts resemble. An empty table gives an empty result.
 """
 
 from __future__ import annotations
