@@ -9,11 +9,12 @@ import string
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tunelog.llm.exact_dedup import equal_texts
 from tunelog.llm.groups import components
-from tunelog.llm.ngram_join import similar_documents
+from tunelog.llm.ngram_join import SUBTREE, deal_apart, deal_blocks, similar_documents, subtree_links
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -57,6 +58,58 @@ def test_similar_documents_equal_brute_force(spark, edited, odd_docs):
     assert {i: r["n_shingles"] for i, r in rows.items()} == {i: len(shingles(x)) for i, x in texts.items()}
 
 
+def connected(pairs, members):
+    root = {i: i for i in members}
+    for a, b in pairs:
+        low, high = sorted((root[a], root[b]))
+        root = {i: low if r == high else r for i, r in root.items()}
+    return root
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_tree_walk_connects_what_all_pairs_connect(seed):
+    random = np.random.default_rng(seed)
+    bases = [random.choice(5000, random.choice((1, 4, 8, 30, 120)), replace=False) for _ in range(6)]
+    sets = []
+    for _ in range(60):
+        base = bases[random.integers(6)]
+        kept = base[random.random(len(base)) > random.choice((0, 0.1, 0.2))]
+        new = random.integers(0, 9000, random.integers(0, 1 + len(base) // 8 + seed % 2))
+        members = np.unique(np.concatenate([kept, new])).astype(np.uint64)
+        sets.append(members if len(members) else base.astype(np.uint64))
+    ids = np.arange(60) + 100
+    overlap = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    close = [
+        (100 + i, 100 + j) for i, j in combinations(range(60), 2) if 100 * overlap[i][j] >= 75 * (len(sets[i]) + len(sets[j]) - overlap[i][j])
+    ]
+    links = subtree_links(ids, sets, ids.copy(), 75)
+    assert {tuple(sorted(x)) for x in links} <= set(close)
+    assert connected(links, ids) == connected(close, ids) and len(links) == 60 - len(set(connected(close, ids).values()))
+
+
+def test_large_groups_are_dealt_in_step_with_their_size(spark):
+    count = 64_000
+    one = spark.range(count).selectExpr("id as doc_id", "7L as key", "1L as weight", f"{count}L as members", f"{count}L as load")
+    assert deal_blocks(one.withColumn("root", one["doc_id"])).count() < 1.1 * count
+    mostly_settled = one.selectExpr("*", "if(doc_id % 100 = 0, doc_id, 1) as root")
+    assert deal_apart(mostly_settled).count() < 2 * count
+
+
+def test_members_of_different_components_meet(spark):
+    count = 3 * SUBTREE
+    members = spark.range(count).selectExpr(
+        "id as doc_id", "7L as key", "1L as weight", f"{count}L as members", f"{count}L as load", "if(id % 2 = 0, id, 1) as root"
+    )
+    tasks = defaultdict(list)
+    for r in deal_apart(members).collect():
+        tasks[r["task"]].append(r["doc_id"])
+    met = np.eye(count, dtype=bool)
+    for ids in tasks.values():
+        met[np.ix_(ids, ids)] = True
+    met[1::2, 1::2] = True
+    assert met.all() and max(map(len, tasks.values())) < 2.5 * SUBTREE
+
+
 def test_equal_texts_keep_the_largest_id(odd_docs):
     rows = {r["doc_id"]: r for r in equal_texts(odd_docs).collect()}
     keep = {i: r["keep_id"] for i, r in rows.items()}

@@ -67,25 +67,6 @@ def whole_groups(batches: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataF
         yield held[0] if len(held) == 1 else pd.concat(held)
 
 
-class Forest:
-    """Components of a task's own members, by union with the smaller root."""
-
-    def __init__(self, labels: Iterable[int]) -> None:
-        self.parent = {int(x): int(x) for x in labels}
-
-    def root(self, x: int) -> int:
-        while self.parent[x] != x:
-            self.parent[x] = self.parent[self.parent[x]]
-            x = self.parent[x]
-        return x
-
-    def join(self, a: int, b: int) -> bool:
-        """Whether the link was new."""
-        a, b = self.root(a), self.root(b)
-        self.parent[max(a, b)] = min(a, b)
-        return a != b
-
-
 def components(links: DataFrame) -> DataFrame:
     """Smallest member reachable from each linked member: columns ``member`` and ``root``.
 
