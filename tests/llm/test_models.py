@@ -44,7 +44,7 @@ def test_base_scores_equal_direct_counts_and_the_model_beats_them(spark, data_ro
 
 
 def test_context_is_learned_from_all_training_texts(spark, no_docs, monkeypatch):
-    monkeypatch.setattr(language_model, "SAMPLE_DOCUMENTS", 60)
+    monkeypatch.setattr(language_model, "FREQUENT", 60)
     # Made-up texts in which the second word follows from the first; each pair is rare in any 60 of them.
     docs = spark.range(6000).selectExpr("id AS doc_id", "concat('left', id % 40, ' right', id % 40) AS text")
     held = text_scores(docs).where("held_out").collect()
@@ -52,6 +52,18 @@ def test_context_is_learned_from_all_training_texts(spark, no_docs, monkeypatch)
     assert text_scores(no_docs).count() == 0
 
 
+def test_scores_depend_on_texts_and_not_on_how_documents_are_numbered(spark):
+    """The same made-up texts under other ids, with as many of each text learned from."""
+    numbers = [i for i in range(40_000) if zlib.crc32(str(i).encode()) % 7 != 2]
+    texts = [f"w{i % 50} w{i * 7 % 50} v{i * i % 300} w{i * 3 % 50}" for i in range(6000)]
+    found = []
+    for ids in (numbers[:6000], numbers[-6000:]):
+        docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+        scores = {r["doc_id"]: r["score"] for r in text_scores(docs).collect()}
+        found.append([scores[i] for i in ids])
+    assert all(math.isclose(a, b, rel_tol=1e-4) for a, b in zip(*found, strict=True))
+
+
 def test_toxic_texts_are_found_and_clean_ones_stay(spark, data_root, odd_docs, no_docs):
     docs, labels = (table(spark, data_root, x) for x in ("documents", "labels"))
     rows = toxicity_scores(docs, labels).join(labels, "doc_id").where("lang is null or true" if "lang" in labels.columns else "true").collect()

@@ -4,8 +4,9 @@ Frequent words are predicted by a log-bilinear model from the two tokens before
 them. It is fitted on how often each class of words follows each other one, directly
 and after one token, in all training texts. The more text there is, the more words
 have a class of their own. All others share one class and are told apart by their
-exact counts in the training texts. The counts of rare words never pass through one
-place: they are packed by hash and summed by separate tasks.
+exact counts in the training texts. Which words are frequent, and how much each context
+weighs, also follows from counts of all training texts. The counts of rare words never
+pass through one place: they are packed by hash and summed by separate tasks.
 """
 
 from __future__ import annotations
@@ -20,16 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelog.llm.groups import whole_groups
-from tunelog.llm.sampling import check_sample, sampled
 from tunelog.llm.words import chunks, hashed_words, mixed
 from tunelog.plans.tables import materialize
 
-SAMPLE_DOCUMENTS = 4_000  # texts that name the words counted in every task, and that weigh the two contexts
+FREQUENT = 1 << 16  # most frequent words, whose counts every task holds
 CLASSES = 512  # at least, if there are so many words
 UNITS = 24
 NOISE = 64
 CELLS = 1 << 16  # pairs of classes that one task sums at a time
-PAIR_TOKENS = 1 << 22  # tokens whose pairs a task holds before it packs them
+PAIR_TOKENS = 1 << 22  # tokens that a task holds before it counts them or their pairs
 CHUNK = 4 << 20
 BUCKET_BYTES = 32 << 20  # text per task that sums rare words
 END = np.uint64(0x454E44)  # the token after every text
@@ -100,25 +100,47 @@ def associations(pairs: np.ndarray, noise: np.ndarray, steps: int = 150, rows: i
     return values[0], values[1]
 
 
-def fit(pairs: np.ndarray, classes: np.ndarray, starts: np.ndarray, end: int) -> LogBilinear:
-    """Fit the model on counts of adjacent pairs and of pairs with one token between.
+def context_weights(pairs: np.ndarray, scores: tuple[np.ndarray, np.ndarray], bias: np.ndarray, end: int, rows: int = 512) -> np.ndarray:
+    """Weights of the two contexts' scores at which all counted texts are likeliest.
 
-    Both contexts say partly the same, so each gets a weight, by logistic regression
-    of true against drawn tokens in the texts given by ``classes`` and ``starts``.
+    Both contexts say partly the same, so they can't count in full. How often two classes
+    stand before a token is how often they stand side by side, so Newton's method needs
+    nothing but the counts of pairs.
     """
+    seen = pairs[0].T.copy()
+    seen[end], seen[end, end] = 0, pairs[0][:, end].sum()  # nothing else stands before a text's first token
+    true = np.array([np.sum(x * y, dtype=np.float64) for x, y in zip(pairs, scores, strict=True)])
+    weights = np.ones(2)
+    for _ in range(10):
+        slope, bend = true + 1 - weights, np.eye(2)
+        far = [np.exp(np.float32(weights[1]) * scores[1])]
+        far += [far[0] * scores[1], far[0] * scores[1] ** 2]
+        for start in range(0, len(seen), rows):
+            part = slice(start, start + rows)
+            near = np.exp(np.float32(weights[0]) * scores[0][part] + bias)
+            total = near @ far[0].T
+            first, second = (near * scores[0][part]) @ far[0].T / total, near @ far[1].T / total
+            squares = (near * scores[0][part] ** 2) @ far[0].T / total, near @ far[2].T / total
+            both = (near * scores[0][part]) @ far[1].T / total
+            moments = first, second, squares[0] - first**2, both - first * second, squares[1] - second**2
+            a, b, aa, ab, bb = (np.sum(seen[part] * x, dtype=np.float64) for x in moments)
+            slope = slope - [a, b]
+            bend = bend + [[aa, ab], [ab, bb]]
+        step = np.linalg.solve(bend, slope)
+        weights += step
+        if abs(step).max() < 1e-4:
+            break
+    return weights
+
+
+def fit(pairs: np.ndarray, end: int) -> LogBilinear:
+    """Fit the model on counts of adjacent pairs and of pairs with one token between."""
     noise = pairs[0].sum(axis=0, dtype=np.float64) + 0.5
     noise = (noise / noise.sum()).astype(np.float32)
     near, far = (associations(x, noise) for x in pairs)
-    last, before = _contexts(classes, starts, end)
-    drawn = np.random.default_rng(7).choice(len(noise), len(classes), p=noise / noise.sum(dtype=np.float64))
-    true, false = (np.stack([_products(near, last, x), _products(far, before, x)], axis=1).astype(float) for x in (classes, drawn))
-    weights = np.ones(2)
-    for _ in range(10):
-        p, q = (1 / (1 + np.exp(-(x @ weights))) for x in (true, false))
-        bend = (true * (p * (1 - p))[:, None]).T @ true + (false * (q * (1 - q))[:, None]).T @ false
-        weights += np.linalg.solve(bend + np.eye(2), true.T @ (1 - p) - false.T @ q + 1 - weights)
-    near, far = ((x[0] * np.float32(k), x[1]) for x, k in zip((near, far), weights, strict=True))
     bias = np.log(noise)
+    weights = context_weights(pairs, (near[0] @ near[1].T, far[0] @ far[1].T), bias, end)
+    near, far = ((x[0] * np.float32(k), x[1]) for x, k in zip((near, far), weights, strict=True))
     norm = np.log(np.exp(near[0] @ near[1].T + bias) @ np.exp(far[0] @ far[1].T).T)
     return LogBilinear(near, far, bias, norm)
 
@@ -186,12 +208,22 @@ def class_pairs(texts: DataFrame, known: np.ndarray, classes: np.ndarray, end: i
     return total.reshape(-1)[: 2 * size * size].reshape(2, size, size)
 
 
-def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words and their counts, for some millions of tokens at a time."""
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+
+    held: list[np.ndarray] = []
     for batch in batches:
         for start, stop in chunks(batch["text"]):
-            words, starts = tokens(batch["text"][start:stop])
-            packed = [words[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"][start:stop], pa.array(packed, pa.binary())], ["doc_id", "words"])
+            held.append(tokens(batch["text"][start:stop])[0])
+            if sum(map(len, held)) > PAIR_TOKENS:
+                yield counted(held)
+                held = []
+    if held:
+        yield counted(held)
 
 
 def _places(words: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -200,40 +232,33 @@ def _places(words: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[places] == words, places, -1)
 
 
-def _pack_counts(known: np.ndarray, buckets: int):
-    """Training counts of known words per task, then of all others together, and these packed by hash."""
+def _pack_rare(known: np.ndarray, buckets: int):
+    """All words but the known ones, packed by hash with their documents and whether these are learned from."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(len(known) + 1, np.int64)
         for batch in batches:
             texts = pa.array(batch["text"], pa.string())
             for start, stop in chunks(texts, CHUNK):
                 words, starts = tokens(texts[start:stop])
                 rows = np.repeat(np.arange(start, stop), np.diff(starts))
-                learned = ~batch["held_out"].to_numpy()[rows]
-                places = _places(words, known)
-                totals += np.bincount(np.where(places < 0, len(known), places)[learned], minlength=len(known) + 1)
-                rare = places < 0
-                words, rows, learned = words[rare], batch["doc_id"].to_numpy()[rows[rare]], learned[rare]
+                rare = _places(words, known) < 0
+                words, rows = words[rare], rows[rare]
+                docs, learned = batch["doc_id"].to_numpy()[rows], ~batch["held_out"].to_numpy()[rows]
                 bucket = (words >> np.uint64(32)).astype(np.int64) % buckets
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 made = [
-                    (b, words[o].tobytes(), rows[o].tobytes(), learned[o].tobytes())
+                    (b, words[o].tobytes(), docs[o].tobytes(), learned[o].tobytes())
                     for b in range(buckets)
                     if len(o := order[cuts[b] : cuts[b + 1]])
                 ]
                 yield pd.DataFrame(made, columns=["bucket", "words", "docs", "learned"])
-        yield pd.DataFrame([(-1, totals.tobytes(), b"", b"")], columns=["bucket", "words", "docs", "learned"])
 
     return pack
 
 
-def _sum_rare(slots: int, least: int, most: int):
-    """Count the words of each bucket; pack what they add to documents by a hash of the document.
-
-    Up to ``most`` words with more than ``least`` occurrences are listed with their counts.
-    """
+def _sum_rare(slots: int):
+    """Count the words of each bucket; pack what they add to documents by a hash of the document."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, "bucket"):
@@ -244,11 +269,8 @@ def _sum_rare(slots: int, least: int, most: int):
             logs = np.bincount(rows, np.log10(counts[places] + 1.0))
             known = np.bincount(rows, counts[places] > 0).astype(np.int64)
             slot = (mixed(ids.view(np.uint64)) % np.uint64(slots)).astype(np.int64)
-            made = [(int(k), *(x[slot == k].tobytes() for x in (ids, logs, known)), 0, 0) for k in np.unique(slot)]
-            top = np.argsort(-counts, kind="stable")[:most]
-            top = top[counts[top] > least]
-            made.append((-1, values[top].tobytes(), counts[top].astype(np.int64).tobytes(), b"", int((counts > 0).sum()), int(learned.sum())))
-            yield pd.DataFrame(made, columns=["slot", "docs", "logs", "known", "vocabulary", "tokens"])
+            made = [(int(k), *(x[slot == k].tobytes() for x in (ids, logs, known))) for k in np.unique(slot)]
+            yield pd.DataFrame(made, columns=["slot", "docs", "logs", "known"])
 
     return count
 
@@ -261,16 +283,6 @@ def _merge_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": ids, "logs": np.bincount(rows, logs), "known": np.bincount(rows, known).astype(np.int64)})
 
 
-def _sum_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = None
-    for batch in batches:
-        for packed in batch["words"]:
-            counts = np.frombuffer(packed, np.int64)
-            total = counts if total is None else total + counts
-    if total is not None:
-        yield pd.DataFrame({"words": [total.tobytes()]})
-
-
 def _classes(known: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
     """A class for each of the most frequent words and the end token; class 0 is shared by all others."""
     order = np.argsort(np.where(known == END, -np.inf, -counts), kind="stable")
@@ -295,61 +307,42 @@ def text_scores(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     texts = docs.select("doc_id", "text", held.alias("held_out"))
-    size = texts.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
-    sample = (
-        texts.where(~F.col("held_out") & sampled("doc_id", size["rows"], SAMPLE_DOCUMENTS))
-        .select("doc_id", "text")
-        .mapInArrow(_sample_words, "doc_id long, words binary")
-        .toPandas()
-        .sort_values("doc_id")
-    )
-    check_sample(len(sample), size["rows"], SAMPLE_DOCUMENTS)
-    words = np.frombuffer(b"".join(sample["words"]), np.uint64)
-    values, counts = np.unique(np.append(words, END), return_counts=True)
-    known = values[(counts > 2) | (values == END)]
-    buckets = max(4, int(size["bytes"]) // BUCKET_BYTES)
-    parts = materialize(
-        spark, texts.mapInPandas(_pack_counts(known, buckets), "bucket int, words binary, docs binary, learned binary"), "words"
-    )
-    sums = parts.where("bucket < 0").select("words").mapInPandas(_sum_arrays, "words binary")
-    totals = sums.repartition(1).mapInPandas(_sum_arrays, "words binary").first()
-    seen = np.frombuffer(totals["words"], np.int64) if totals else np.zeros(len(known) + 1, np.int64)
-    most = max(CLASSES, int(2 * np.cbrt(seen.sum())))
-    seen = seen[:-1]
-    least = max(2, int(np.sort(seen)[-most])) if len(seen) >= most else 2
-    packed = materialize(
+    vocabulary = materialize(
         spark,
-        parts.where("bucket >= 0")
+        texts.where("not held_out").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
+        "vocabulary",
+    )
+    total = vocabulary.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
+    train_tokens, train_words = int(total["tokens"]), int(total["words"])
+    most = max(CLASSES, int(2 * np.cbrt(train_tokens)))
+    others = F.col("word") != int(END)
+    top = vocabulary.orderBy(others, F.desc("n"), "word").limit(max(most, FREQUENT)).collect() or [(int(END), 0)]
+    known, counts = np.array([r[0] for r in top], np.int64).view(np.uint64), np.array([r[1] for r in top])
+    order = np.argsort(known)
+    known, counts = known[order], counts[order]
+
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4, int(size) // BUCKET_BYTES)
+    packed = (
+        texts.mapInPandas(_pack_rare(known, buckets), "bucket int, words binary, docs binary, learned binary")
         .repartition(buckets, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInPandas(_sum_rare(buckets, least, most), "slot int, docs binary, logs binary, known binary, vocabulary long, tokens long"),
-        "rare",
+        .mapInPandas(_sum_rare(buckets), "slot int, docs binary, logs binary, known binary")
     )
-    others = packed.where("slot < 0").select("docs", "logs", "vocabulary", "tokens").toPandas()
-    other_words, other_tokens = int(others["vocabulary"].sum()), int(others["tokens"].sum())
     rare = (
-        packed.where("slot >= 0")
+        materialize(spark, packed, "rare")
         .repartition(buckets, "slot")
         .sortWithinPartitions("slot")
         .mapInPandas(_merge_rare, "doc_id long, logs double, known long")
     )
-    train_tokens, vocabulary = int(seen.sum()) + other_tokens, int((seen > 0).sum()) + other_words
 
-    # Frequent words that the sample lacks can have a class too; their counts reach documents with the rare ones.
-    late, late_seen = (np.frombuffer(b"".join(others[c]), t) for c, t in (("docs", np.uint64), ("logs", np.int64)))
-    order = np.argsort(np.concatenate([known, late]))
-    known, counts = np.concatenate([known, late])[order], np.concatenate([seen, late_seen])[order]
-    here = order < len(seen)
     classes = _classes(known, counts, most)
     end, count = int(classes[np.searchsorted(known, END)]), int(classes.max()) + 1
-    places = _places(words, known)
-    starts = np.concatenate([[0], np.cumsum(sample["words"].map(len).to_numpy(dtype=np.int64) // 8)])
-    model = fit(class_pairs(texts.where("not held_out"), known, classes, end, count), np.where(places < 0, 0, classes[places]), starts, end)
+    model = fit(class_pairs(texts.where("not held_out"), known, classes, end, count), end)
     own_class = classes > 0
-    pool = np.log10(train_tokens - int(counts[own_class].sum()) + vocabulary - int((counts[own_class] > 0).sum()) + 1)
-    logs = np.log10(counts + 1.0)
-    base_logs, chance_logs = np.where(here, logs, 0), np.where(own_class, np.where(here, 0, -logs), np.where(here, logs, 0) - pool)
-    frequent = here & (counts > 0)
+    pool = np.log10(train_tokens - int(counts[own_class].sum()) + train_words - int((counts[own_class] > 0).sum()) + 1)
+    base_logs = np.log10(counts + 1.0)
+    chance_logs = np.where(own_class, 0, base_logs - pool)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -359,7 +352,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
                 own = np.where(places < 0, 0, classes[places])
                 value = np.where(places < 0, 0, base_logs[places])
                 chance = model.log10(own, starts, end).astype(np.float64) + np.where(places < 0, -pool, chance_logs[places])
-                parts = [np.diff(starts), *(np.add.reduceat(x, starts[:-1]) for x in ((places >= 0) & frequent[places], value, chance))]
+                parts = [np.diff(starts), *(np.add.reduceat(x, starts[:-1]) for x in ((places >= 0) & (counts[places] > 0), value, chance))]
                 parts[1] = parts[1].astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][start:stop], *map(pa.array, parts)], ["doc_id", "n_tokens", "frequent", "base", "chance"]
@@ -373,6 +366,6 @@ def text_scores(docs: DataFrame) -> DataFrame:
         "n_tokens",
         (F.col("frequent") + F.coalesce("known", zero)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("logs", zero) - F.col("n_tokens") * float(np.log10(train_tokens + vocabulary + 1))).alias("base_score"),
+        (F.col("base") + F.coalesce("logs", zero) - F.col("n_tokens") * float(np.log10(train_tokens + train_words + 1))).alias("base_score"),
         (F.col("chance") + F.coalesce("logs", zero)).alias("score"),
     )
