@@ -33,7 +33,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn so that sources have their target weights."""
+    """Documents in the mix that gives sources their target weights, each once however often it is repeated there."""
     return groups.without(docs, source_mix.mixing_rates(docs).where("not kept"))
 
 

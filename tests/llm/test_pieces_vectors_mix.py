@@ -107,6 +107,17 @@ def test_a_small_source_is_kept_whole_and_does_not_shrink_the_others(spark, data
         assert sum(r["n_tokens"] for r in rows if r["kept"]) > 0.8 * sum(r["n_tokens"] for r in rows)
 
 
+def test_every_source_reaches_its_weight_however_small_it_is(spark):
+    """A made-up corpus of which one source holds nine tenths."""
+    pick = random.Random(5)
+    words = {"web": "click page link menu login".split(), "books": "chapter prose verse author plot".split()}
+    rows = [(i, " ".join(pick.choices(words[k], k=30)), k) for i in range(4000) for k in ["books" if i % 10 == 0 else "web"]]
+    found = mixing_rates(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    drawn = {k: sum(r["copies"] * r["n_tokens"] for r in found if r["source"] == k) for k in words}
+    assert abs(drawn["books"] / sum(drawn.values()) - 0.25) < 0.02
+    assert all(r["kept"] == (r["copies"] > 0) for r in found) and all(r["kept"] for r in found if r["source"] == "books")
+
+
 def test_vectors_at_the_threshold_share_a_filter():
     random = np.random.default_rng(6)
     a, b = random.standard_normal((2, 1000, 64))

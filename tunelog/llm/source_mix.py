@@ -2,10 +2,10 @@
 
 A document belongs to every source to some degree. A classifier learns from the labelled
 documents which words each source uses, and weighs a text's words against the source that the
-document names. Rates are fitted so that
-the expected tokens of all sources match their targets. Sources that have less than
-their target are kept whole, and the others share what is left of the total. All work on documents uses
-Spark's column functions; only a few numbers per source leave the cluster.
+document names. Rates are fitted so that the expected tokens of all sources match their
+targets. Sources with more text than their target are thinned, and those with less are
+repeated, so a small source reaches its weight and doesn't shrink the others. All work on
+documents uses Spark's column functions; only a few numbers per source leave the cluster.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ TRUST = 0.95  # probability that a document names the source whose texts it is l
 EVIDENCE = 8.0  # a text's words depend on each other: together they count for so many at most
 ROUNDS = 25
 TOLERANCE = 0.005
-BUDGET = 0.95  # share of all tokens that is kept with default weights
 SEPARATORS = r"[\x20\x09-\x0D]+"
 
 
@@ -41,23 +40,19 @@ def tempered(tokens: dict[str, float], power: float = 0.5) -> dict[str, float]:
 
 
 def token_targets(available: list[float], weights: list[float], budget: float | None) -> list[float]:
-    """Tokens to keep of each source: by weight, but never more than it has.
+    """Tokens of each source in the mix, in proportion to its weight.
 
-    They add up to the share ``budget`` of all tokens. Without a budget, the total is
-    the largest at which sources with more than half of the weight reach their share.
+    They add up to ``budget`` times all tokens. Without a budget, the total is the largest at
+    which sources with more than half of the weight reach their share without repeats.
     """
-    order = sorted(range(len(weights)), key=lambda k: available[k] / weights[k])
+    total = (budget or 0.0) * sum(available)
     if budget is None:
         passed = 0.0
-        for k in order:
-            passed += weights[k]
+        for have, weight in sorted(zip(available, weights, strict=True), key=lambda x: x[0] / x[1]):
+            passed, total = passed + weight, have / weight * sum(weights)
             if passed >= sum(weights) / 2:
-                return [min(a, available[k] / weights[k] * w) for a, w in zip(available, weights, strict=True)]
-    left, weight, targets = min(1.0, budget) * sum(available), sum(weights), list(available)
-    for k in order:
-        targets[k] = min(available[k], left * weights[k] / weight)
-        left, weight = left - targets[k], weight - weights[k]
-    return targets
+                break
+    return [total * w / sum(weights) for w in weights]
 
 
 def word_buckets(docs: DataFrame) -> DataFrame:
@@ -113,49 +108,41 @@ def mixing_rates(docs: DataFrame, weights: dict[str, float] | None = None, budge
     ``weights`` gives each source's share of tokens; by default shares are in
     proportion to the square root of the source's tokens. Sources without a
     weight, and documents of no source, count by what their texts resemble. ``budget``
-    is the share of all tokens to keep: ``BUDGET`` with default weights, else see
-    ``token_targets``. A source with less text than its target is kept whole, at a rate
-    of 1, and misses its weight; it doesn't reduce the others. A warning names sources whose
-    target no rates meet, as when their texts can't be told from others'. Returns
-    ``doc_id``, ``source``, ``n_tokens``, ``rate`` (nonnegative) and ``kept``, drawn at that
-    rate by a hash of the doc_id. Null and empty texts have no tokens. If no
-    document names a weighted source, all rates are 1. The number of sources is
+    is the size of the mix as a share of all tokens; without it see ``token_targets``. A
+    warning names sources whose target no rates meet, as when their texts can't be told from
+    others'. Returns ``doc_id``, ``source``, ``n_tokens``, ``rate`` (how often the document is
+    expected in the mix, above 1 for scarce sources), ``kept`` (whether it is in the mix) and
+    ``copies`` (how often), drawn at that rate by a hash of the doc_id. Null and empty texts have
+    no tokens. If no document names a weighted source, all rates are 1. The number of sources is
     taken to be small enough for a list in every task.
     """
     spark = docs.sparkSession
     features = materialize(spark, word_buckets(docs), "features")
     named = {r["source"]: float(r["n"] or 0) for r in features.where("source is not null").groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
-    budget = BUDGET if budget is None and not weights else budget
     weights = {k: x for k, x in (weights or tempered(named)).items() if named.get(k) and x > 0}
     sources = sorted(weights)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    copies = F.ceil(F.col("rate") - draw)
+    columns = ("doc_id", "source", "n_tokens", "rate", (copies > 0).alias("kept"), copies.alias("copies"))
     if not sources:
-        return features.select("doc_id", "source", "n_tokens", F.lit(1.0).alias("rate"), F.lit(True).alias("kept"))
+        return features.withColumn("rate", F.lit(1.0)).select(*columns)
     members = with_members(features, {k: named[k] for k in sources})
     table = materialize(spark, members.select("doc_id", "source", "n_tokens", "members"), "members")
 
-    whole: list[str] = []
-
-    def rate(steps: list[list[float]]) -> Column:
-        """The rate after all steps: each moves it against the gradient and back to zero or more."""
-        if not steps:
-            return F.lit(1.0)
-        return F.when(F.col("source").isin(whole), 1.0).otherwise(F.aggregate(F.array(*map(_numbers, steps)), F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - _dot(F.col("members"), g))))
-
-    def expected(steps: list[list[float]]) -> list[float]:
-        rated = table.select("members", (rate(steps) * F.col("n_tokens")).alias("tokens"))
+    def expected(factors: list[float]) -> list[float]:
+        """Tokens of each source if documents are drawn at the factors of the sources that they belong to."""
+        rated = table.select("members", (_dot(F.col("members"), _numbers(factors)) * F.col("n_tokens")).alias("tokens"))
         return list(rated.agg(*[F.sum(F.col("members")[k] * F.col("tokens")) for k in range(len(sources))]).first())
 
-    available = expected([])
-    targets = token_targets(available, [weights[k] for k in sources], budget)
-    thinned = [t < a * (1 - 1e-9) for a, t in zip(available, targets, strict=True)]
-    whole += [k for k, x in zip(sources, thinned, strict=True) if not x]
-    steps: list[list[float]] = []
-    now = available
-    while missed := [k for k, e, t, x in zip(sources, now, targets, thinned, strict=True) if x and abs(e - t) > TOLERANCE * t]:
-        if len(steps) == ROUNDS:
-            warnings.warn(f"No rates found at which these sources meet their targets: {missed}", stacklevel=2)
+    factors = [1.0] * len(sources)
+    now = expected(factors)
+    targets = token_targets(now, [weights[k] for k in sources], budget)
+    for _ in range(ROUNDS):
+        missed = [k for k, e, t in zip(sources, now, targets, strict=True) if abs(e - t) > TOLERANCE * t]
+        if not missed:
             break
-        steps.append([(e - t) / a if x else 0.0 for e, t, a, x in zip(now, targets, available, thinned, strict=True)])
-        now = expected(steps)
-    return table.select("doc_id", "source", "n_tokens", rate(steps).alias("rate")).withColumn("kept", draw < F.col("rate"))
+        factors = [f * t / e for f, e, t in zip(factors, now, targets, strict=True)]
+        now = expected(factors)
+    else:
+        warnings.warn(f"No rates found at which these sources meet their targets: {missed}", stacklevel=2)
+    return table.withColumn("rate", _dot(F.col("members"), _numbers(factors))).select(*columns)
