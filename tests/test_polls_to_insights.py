@@ -6,11 +6,12 @@ import datetime as dt
 import json
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tunelog.operators.listening import songs_played_next
 from tunelog.operators.messages import enriched_messages, messages_from_history
-from tunelog.operators.snapshot_profile import profile_snapshot_paths
+from tunelog.operators.snapshot_profile import _shapes, profile_snapshot_paths
 from tunelog.operators.snapshots import complete_snapshots, track_polls
 from tunelog.plans import history, producer
 from tunelog.schema import PLAY_COLUMNS, POLL_LOG_SCHEMA
@@ -101,3 +102,10 @@ def test_time_text_of_another_zone(spark):
     schema = "id long, timestamp string, " + ", ".join(f"{c} string" for c in PLAY_COLUMNS if c != "timestamp")
     stored = spark.createDataFrame([(1, "2025-07-01 12:00:00") + (None,) * 10], schema)
     assert messages_from_history(stored, "Europe/Berlin").first()["timestamp"] == epoch_ms("2025-07-01 10:00:00")
+
+
+def test_paths_of_a_shape_are_listed_once_per_task():
+    times = pa.array([0, 0], pa.timestamp("us", tz="UTC"))
+    batches = [pa.RecordBatch.from_arrays([pa.array([i, i + 1]), times, pa.array(['{"a": 1}', '{"a": 2}'])], ["poll_id", "polled_at", "payload"]) for i in (0, 2)]
+    rows = [r for batch in _shapes(iter(batches)) for r in batch.to_pylist()]
+    assert len({r["shape"] for r in rows}) == 1 and [r["steps"] is None for r in rows] == [False, True, True, True]

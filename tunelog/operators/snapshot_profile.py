@@ -1,11 +1,13 @@
 """Which JSON paths and types the player API's answers hold.
 
-Answers have few different shapes. Each poll is reduced to its shape, polls are
-counted per shape, and only then are the shapes taken apart into paths.
+Answers have few different shapes. Each poll is reduced to a number that names its
+shape, polls are counted per number, and only then are the shapes taken apart into
+paths. Tasks list the paths of a shape once, not for every poll.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator
 
@@ -13,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelog.plans.tables import materialize
 from tunelog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,9 +48,18 @@ def paths(text: str) -> list[str]:
 
 
 def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Polls with the hash of their shape, and its paths where a task meets it first."""
+    known = set()
     for batch in batches:
-        shapes = pa.array([paths(text) for text in batch["payload"].to_pylist()], pa.list_(pa.string()))
-        yield pa.RecordBatch.from_arrays([batch["poll_id"], batch["polled_at"], shapes], ["poll_id", "polled_at", "shape"])
+        shapes, steps = [], []
+        for text in batch["payload"].to_pylist():
+            found = paths(text)
+            digest = hashlib.blake2b(json.dumps(found).encode(), digest_size=8).digest()
+            steps.append(None if digest in known else found)
+            known.add(digest)
+            shapes.append(int.from_bytes(digest, "big", signed=True))
+        columns = [batch["poll_id"], batch["polled_at"], pa.array(shapes, pa.int64()), pa.array(steps, pa.list_(pa.string()))]
+        yield pa.RecordBatch.from_arrays(columns, ["poll_id", "polled_at", "shape", "steps"])
 
 
 def profile_snapshot_paths(polls: DataFrame) -> DataFrame:
@@ -59,10 +71,15 @@ def profile_snapshot_paths(polls: DataFrame) -> DataFrame:
     null payloads don't count.
     """
     given = polls.where("payload is not null").select("poll_id", "polled_at", "payload")
-    shaped = given.mapInArrow(_shapes, "poll_id long, polled_at timestamp, shape array<string>")
+    shaped = materialize(
+        polls.sparkSession,
+        given.mapInArrow(_shapes, "poll_id long, polled_at timestamp, shape long, steps array<string>"),
+        "shapes",
+    )
     seen = (F.count(F.lit(1)).alias("polls"), F.min("polled_at").alias("first"), F.max("polled_at").alias("last"))
-    shapes = shaped.dropDuplicates(["poll_id"]).groupBy("shape").agg(*seen)
-    step = shapes.select(F.explode("shape").alias("step"), "polls", "first", "last")
+    shapes = shaped.select("poll_id", "polled_at", "shape").dropDuplicates(["poll_id"]).groupBy("shape").agg(*seen)
+    steps = shaped.where("steps is not null").select("shape", "steps").dropDuplicates(["shape"])
+    step = shapes.join(steps, "shape").select(F.explode("steps").alias("step"), "polls", "first", "last")
     return step.groupBy(
         F.regexp_extract("step", r"(?s)^(.*) \w+$", 1).alias("path"), F.substring_index("step", " ", -1).alias("type")
     ).agg(
