@@ -36,6 +36,22 @@ def parse_json_text(text: Column) -> Column:
     return F.when(element.isNotNull(), F.try_variant_get(field, "$.v", "variant"))
 
 
+def parse_closed_list(text: Column) -> Column:
+    """Parse text as the first element of a list that a hash of the text closes; see :func:`only_value`."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def only_value(closed: Column, text: Column) -> Column:
+    """The same as :func:`parse_json_text` of ``text``, from its :func:`parse_closed_list`.
+
+    Text that is one whole value leaves the hash in second and last place. With the list in a
+    column of its own, the text is parsed once instead of twice.
+    """
+    whole = (F.try_variant_get(closed, "$[1]", "bigint") == F.xxhash64(text)) & F.try_variant_get(closed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(closed, "$[0]", "variant"))
+
+
 def is_object_text(text: Column) -> Column:
     """True when the text's first non-space character opens a JSON object."""
     return F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1) == "{"

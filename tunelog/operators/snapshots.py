@@ -18,11 +18,11 @@ from tunelog.functions.json_values import (
     array_of_objects,
     array_pluck,
     get,
-    has,
     integer_value,
     is_empty_answer,
     is_object_text,
-    parse_json_text,
+    only_value,
+    parse_closed_list,
     variant_kind,
 )
 from tunelog.functions.plan_shapes import evaluate_once
@@ -50,19 +50,29 @@ def _array_parts(path: str) -> tuple[str, str]:
     return array_path, field
 
 
-def _required_checks(v: Column, fields: tuple[PlayField, ...]) -> list[tuple[str, Column]]:
+def _with_snapshot(polls: DataFrame) -> DataFrame:
+    """Polls with their parsed payload. It is parsed in a projection of its own, so that this happens once."""
+    closed = polls.withColumn(_SNAP, parse_closed_list(F.col("payload")))
+    return closed.withColumn(_SNAP, only_value(F.col(_SNAP), F.col("payload")))
+
+
+def _read(v: Column, fields: tuple[PlayField, ...]) -> dict[str, Column]:
+    """What the snapshot holds at every path, and every array, that the play record needs."""
+    arrays = {path: array_of_objects(v, path, names) for path, names in _array_fields(fields).items()}
+    return arrays | {f.snapshot_path: get(v, f.snapshot_path) for f in fields if "[*]." not in f.snapshot_path}
+
+
+def _required_checks(found: dict[str, Column], fields: tuple[PlayField, ...]) -> list[tuple[str, Column]]:
     """(path, can be reached) for every path the play record needs, in field order."""
     checks: list[tuple[str, Column]] = []
-    array_fields = _array_fields(fields)
     for f in fields:
         if f.name == "playing_type":
             continue
         if "[*]." in f.snapshot_path:
             array_path, elem = _array_parts(f.snapshot_path)
-            objects = array_of_objects(v, array_path, array_fields[array_path])
-            reached = objects.isNotNull() & all_have(objects, elem)
+            reached = found[array_path].isNotNull() & all_have(found[array_path], elem)
         else:
-            reached = has(v, f.snapshot_path)
+            reached = found[f.snapshot_path].isNotNull()
         checks.append((f.snapshot_path, reached))
     return checks
 
@@ -77,16 +87,16 @@ def _array_fields(fields: tuple[PlayField, ...]) -> dict[str, list[str]]:
     return out
 
 
-def _flat_value(v: Column, f: PlayField, fields: tuple[PlayField, ...]) -> Column:
-    """One play-record field read from a complete snapshot."""
+def _flat_value(found: dict[str, Column], f: PlayField) -> Column:
+    """One play-record field from what :func:`_read` found."""
     if f.name == "playing_type":
         return F.lit(TRACK_TYPE)
     if "[*]." in f.snapshot_path:
         array_path, elem = _array_parts(f.snapshot_path)
-        return array_pluck(array_of_objects(v, array_path, _array_fields(fields)[array_path]), elem)
+        return array_pluck(found[array_path], elem)
     if isinstance(f.dtype, T.LongType):
-        return integer_value(get(v, f.snapshot_path))
-    return get(v, f.snapshot_path, "string")
+        return integer_value(found[f.snapshot_path])
+    return get(found[f.snapshot_path], "$", "string")
 
 
 def _gates(v: Column) -> tuple[Column, Column]:
@@ -112,14 +122,19 @@ def classify_polls(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS
     ``missing_path`` (the first required path that an incomplete snapshot lacks)
     and the eleven flattened fields, which are NULL unless the snapshot is complete.
     """
-    parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
+    parsed = _with_snapshot(polls)
     v = F.col(_SNAP)
-    active, track = _gates(v)
+    # Every path is read once, before the checks and the fields that use it.
+    reads = _read(v, fields)
+    found = {path: F.col(f"_read{k}") for k, path in enumerate(reads)}
+    gates = [c.alias(name) for c, name in zip(_gates(v), ("_active", "_track"), strict=True)]
+    parsed = parsed.select(*polls.columns, *gates, *[c.alias(f"_read{k}") for k, c in enumerate(reads.values())])
+    active, track = F.col("_active"), F.col("_track")
     missing: Column = F.lit(None).cast("string")
-    for path, reached in reversed(_required_checks(v, fields)):
+    for path, reached in reversed(_required_checks(found, fields)):
         missing = F.when(~F.coalesce(reached, F.lit(False)), F.lit(path)).otherwise(missing)
     complete = track & missing.isNull()
-    flat = {f.name: F.when(complete, _flat_value(v, f, fields)) for f in fields}
+    flat = {f.name: F.when(complete, _flat_value(found, f)) for f in fields}
     stage = (
         F.when(~active, F.lit(INACTIVE))
         .when(~track, F.lit(NOT_TRACK))
@@ -142,9 +157,9 @@ def partial_plays(polls: DataFrame, fields: tuple[PlayField, ...] = PLAY_FIELDS)
     Artist names and ids have one element per artist, null where it can't be reached. Snapshots
     without an integer timestamp have no play key and are left out.
     """
-    parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
+    parsed = _with_snapshot(polls)
     v = F.col(_SNAP)
-    flat = [_flat_value(v, f, fields).alias(f.name) for f in fields]
+    flat = [_flat_value(_read(v, fields), f).alias(f.name) for f in fields]
     usable = F.coalesce(is_track(v) & (variant_kind(get(v, "item")) == "OBJECT"), F.lit(False))
     read = evaluate_once(parsed.select("poll_id", "polled_at", *flat, usable.alias(_PASSES)))
     return read.where(F.col(_PASSES) & F.col("timestamp").isNotNull()).select(*FLAT_COLUMNS)
@@ -157,7 +172,7 @@ def _stages_from(stage: str) -> list[str]:
 
 def _through_gate(polls: DataFrame, gate: int) -> DataFrame:
     """Polls that pass one of the two gates; only what the gate needs is read from the payload."""
-    parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
+    parsed = _with_snapshot(polls)
     passes = _gates(F.col(_SNAP))[gate]
     return evaluate_once(parsed.select(*polls.columns, passes.alias(_PASSES))).where(_PASSES).select(*polls.columns)
 
@@ -179,7 +194,7 @@ def listening_minutes_daily(polls: DataFrame) -> DataFrame:
     playing (``is_playing`` is JSON true) stands for one minute. A paused player
     adds none. Songs without a text id are not counted.
     """
-    parsed = polls.withColumn(_SNAP, parse_json_text(F.col("payload")))
+    parsed = _with_snapshot(polls)
     v = F.col(_SNAP)
     playing, song = get(v, "is_playing"), get(v, "item.id")
     is_playing = (variant_kind(playing) == "BOOLEAN") & F.try_variant_get(playing, "$", "boolean")
