@@ -37,12 +37,6 @@ def quoted_numbers(text: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) ->
     return F.regexp_replace(text, pattern, '$1"$2"')
 
 
-def message_variant(value: Column) -> Column:
-    """The message value parsed as a VARIANT object, or NULL when it is not one."""
-    text = quoted_numbers(value.cast("string"))
-    return F.when(is_object_text(text), parse_json_text(text))
-
-
 def parsed_message(value: Column) -> Column:
     """The message value parsed as one whole JSON text (any kind), or NULL."""
     return parse_json_text(value.cast("string"))
@@ -70,13 +64,20 @@ def _field_value(field: PlayField, fv: Column) -> Column:
     return F.when(~variant_kind(fv).isin("OBJECT", "ARRAY"), F.try_variant_get(fv, "$", "string"))
 
 
-def decoded_fields(v: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> list[Column]:
-    """The play-record fields of a message, each aliased to its name, from its :func:`message_variant`.
+def record_fields(v: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> list[Column]:
+    """What a parsed message holds under the name of each play-record field, for :func:`decoded_fields`.
+
+    Field names match exactly, so ``Song_Name`` does not fill ``song_name``; unknown fields are ignored.
+    """
+    return [get(v, f.name).alias(f"_{f.name}") for f in fields]
+
+
+def decoded_fields(fields: tuple[PlayField, ...] = PLAY_FIELDS) -> list[Column]:
+    """The play-record fields of a message, each aliased to its name, from its :func:`record_fields`.
 
-    Field names match exactly, so ``Song_Name`` does not fill ``song_name``;
-    unknown fields are ignored; a number in a text field gives its text as written.
+    A number in a text field gives its text as written.
     """
-    return [_field_value(f, get(v, f.name)).alias(f.name) for f in fields]
+    return [_field_value(f, F.col(f"_{f.name}")).alias(f.name) for f in fields]
 
 
 def decode_problem(value: Column, parsed: Column, fields: tuple[PlayField, ...] = PLAY_FIELDS) -> Column:

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tunelog.functions.codec import decode_problem, decoded_fields, encode_record, message_variant, parsed_message
+from tunelog.functions.codec import (
+    decode_problem,
+    decoded_fields,
+    encode_record,
+    parsed_message,
+    quoted_numbers,
+    record_fields,
+)
+from tunelog.functions.json_values import is_object_text, only_value, parse_closed_list
 from tunelog.functions.plan_shapes import evaluate_once
 from tunelog.functions.timeparts import (
     calendar_parts,
@@ -53,7 +61,13 @@ def decode_messages(messages: DataFrame, carry: tuple[str, ...] = POSITION) -> D
     A value that is null, empty, malformed, truncated, or JSON other than an
     object gives eleven NULLs and the row stays.
     """
-    return evaluate_once(messages.select(*carry, *decoded_fields(message_variant(F.col("value")))))
+    # Each step has a projection of its own, so that no text is rewritten, parsed or searched twice.
+    texts = messages.select(*carry, quoted_numbers(F.col("value").cast("string")).alias("_text"))
+    closed = texts.select("*", parse_closed_list(F.col("_text")).alias("_closed"))
+    record = F.when(is_object_text(F.col("_text")), only_value(F.col("_closed"), F.col("_text")))
+    parsed = closed.select(*carry, record.alias("_record"))
+    found = parsed.select(*carry, *record_fields(F.col("_record")))
+    return evaluate_once(found.select(*carry, *decoded_fields()))
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
