@@ -21,6 +21,8 @@ from tunelog.llm.words import chunks, mixed
 MARK = "▁"
 LITERAL_MARK = 0x110000  # a mark that is part of the text; no piece has it
 SHORT = 48  # longer words share too little to be walked together
+WALKED = 1 << 12  # words that are walked together
+CHUNK = 2 << 20  # bytes of text that are encoded together
 BYTE_COST = 14.0  # cost of a character without a piece, per byte
 FILTER_BITS = 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -192,7 +194,7 @@ def encode(texts: list[str | None], pieces: Pieces) -> list[np.ndarray | None]:
     words = sorted({w for x in split for w in x})
     long = [w for w in words if len(w) > SHORT]
     words = [w for w in words if len(w) <= SHORT]
-    parts = [words[i : i + (1 << 15)] for i in range(0, len(words), 1 << 15)]
+    parts = [words[i : i + WALKED] for i in range(0, len(words), WALKED)]
     cuts = [best_cuts(part, pieces) for part in parts]
     if long:
         parts.append(long)
@@ -227,7 +229,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
         for batch in batches:
-            for start, stop in chunks(batch["text"], 4 << 20):
+            for start, stop in chunks(batch["text"], CHUNK):
                 ids = encode(batch["text"][start:stop].to_pylist(), pieces)
                 yield pa.RecordBatch.from_arrays(
                     [
