@@ -145,4 +145,4 @@ def test_stages_match_plain_reading_on_odd_tables(spark, data_root):
 def test_classification_adds_no_parse_to_the_whole_text_check(spark):
     df = spark.createDataFrame([(1, 1, None, None, json.dumps(BASE))], POLL_LOG_SCHEMA)
     plan = classify_polls(df).where(F.col("stage") == "keyed")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 2  # as an array element and as an object field
+    assert plan.count("parseJson") == 1  # as the first element of a list that a hash closes
